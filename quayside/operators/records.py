@@ -11,13 +11,17 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
+    """One row per (topic, partition, offset) of a frame that includes those columns.
 
-    Replayed deliveries repeat whole rows, so keeping any one copy is exact.
-    Spark hashes the record key, which is spread evenly whatever the skew of
-    hosts or districts.
+    Replayed deliveries repeat whole rows, so a ``distinct`` over the record
+    key plus whatever columns the job kept removes exactly the copies. It is
+    a hash aggregation, combined map-side, shuffled on the whole row, which
+    is spread evenly whatever the skew of hosts or districts.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def reason_code(reason: Column, reasons: list[str]) -> Column:
