@@ -28,20 +28,17 @@ def build_session(master: str | None = None, app_name: str = "quayside", **conf)
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints, as a URI or path.
+    """The shared folder for state and staged results, as a URI or path.
 
-    Jobs that keep state or stage results between actions write below it, so
-    every executor and a restarted driver can see the files. It is read from
-    the session; a job never invents a machine-local folder.
+    It is the checkpoint folder the cluster names (``spark.checkpoint.dir``
+    or ``SparkContext.setCheckpointDir``), so every executor and a restarted
+    driver can see the files. Without one, a folder below the session's
+    warehouse directory is used, which is shared storage on a cluster too.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "No checkpoint folder is set: configure spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) with a shared path."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/quayside-work"
     return path.rstrip("/")
 
 
