@@ -12,3 +12,32 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    schema,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Replay a stored table as a stream with a declared schema.
+
+    A table written by Spark is a folder and is streamed as such; a table
+    stored as one Parquet file is streamed from its folder through a file
+    name filter, since a file source watches folders.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
