@@ -1,14 +1,15 @@
-"""Grouped statistics of a numeric column, all as built-in aggregates.
+"""Grouped statistics of a 64-bit column.
 
-Every aggregate here combines partial results map-side, so a hot group is
-reduced within each task before the shuffle. The approximate quartiles keep a
-bounded sketch per group; the exact ones keep one count per distinct value of
-the group, which is the least an exact answer needs.
+Every aggregate combines partial results map-side, so a hot group is
+reduced within each task before the shuffle. Exact quartiles are read at
+ranks from each group's sorted distinct values (a spillable window, one
+count per distinct value, which is the least an exact answer needs); the
+approximate ones keep a bounded sketch per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -48,45 +49,111 @@ def describe_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return df.groupBy(*keys).agg(*summary_aggs(value))
 
 
+def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values per group with their multiplicity and cumulative count.
+
+    Rows are first reduced to (group, value, count), combined map-side, so a
+    hot group shrinks to its distinct values before the window. The window
+    then sorts each group's distinct values, spilling to disk when a group
+    is large, instead of holding them in an in-memory map.
+    """
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(*keys)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumns(
+        {
+            "_n": F.sum("_c").over(whole),
+            "_cum": F.sum("_c").over(upto),
+            "_sum": F.sum(F.col("_c") * F.col(value).cast("double")).over(whole),
+        }
+    )
+
+
+def _at_rank(value: str, rank: Column) -> Column:
+    """The value at 1-based ``rank`` of the sorted group."""
+    return F.min(F.when(F.col("_cum") >= rank, F.col(value)))
+
+
+def _exact_quartiles(value: str) -> list[Column]:
+    """p25, p50, p75 interpolated at q (n - 1), from exact values at two ranks each.
+
+    ``_n`` is the same on every row of a group, so rank thresholds use it row
+    by row and the interpolation fraction uses it once per group.
+    """
+    out = []
+    row_n = F.col("_n")
+    for q, name in zip(QUARTILES, ["p25", "p50", "p75"]):
+        k = F.floor(F.lit(q) * (row_n - 1))
+        lower = _at_rank(value, k + 1).cast("double")
+        upper = _at_rank(value, F.least(k + 2, row_n)).cast("double")
+        pos = F.lit(q) * (F.first("_n") - 1)
+        out.append((lower + (upper - lower) * (pos - F.floor(pos))).alias(name))
+    return out
+
+
+def _rank_quartiles(value: str) -> list[Column]:
+    """pa25, pa50, pa75: the smallest value with at least q n values at or below it."""
+    return [
+        _at_rank(value, F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1))).alias(name)
+        for q, name in zip(QUARTILES, ["pa25", "pa50", "pa75"])
+    ]
+
+
 def quartiles_exact_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """n and the exact interpolated quartiles p25, p50, p75 per group."""
-    out = df.groupBy(*keys).agg(
-        F.count(F.col(value)).alias("n"), exact_quartile_agg(value).alias("_p")
-    )
-    return out.select(
-        *keys, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])]
-    )
+    counts = _value_counts(df, keys, value)
+    return counts.groupBy(*keys).agg(F.first("_n").alias("n"), *_exact_quartiles(value))
 
 
 def quartiles_approx_by(
     df: DataFrame, keys: list[str], value: str, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:
-    """n and approximate quartiles pa25, pa50, pa75 per group, each an actual value."""
-    out = df.groupBy(*keys).agg(
+    """n and approximate quartiles pa25, pa50, pa75 per group, each an actual value.
+
+    A bounded sketch per group (``percentile_approx``, rank error at most
+    n / accuracy) finds each quartile. The sketch works in double precision,
+    so a second pass snaps each result to the smallest actual value whose
+    double is not below it, which is the sketch's value itself whenever
+    values are exact as doubles. Both passes keep bounded state per group.
+    """
+    sketch = df.groupBy(*keys).agg(
         F.count(F.col(value)).alias("n"), approx_quartile_agg(value, accuracy).alias("_pa")
     )
-    return out.select(
-        *keys,
-        "n",
-        *[F.col("_pa")[i].alias(n) for i, n in enumerate(["pa25", "pa50", "pa75"])],
-    )
+    right = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "n", "_pa")
+    cond = None
+    for k in keys:
+        part = df[k].eqNullSafe(right[f"_k_{k}"])
+        cond = part if cond is None else cond & part
+    joined = df.join(right, cond, "inner")
+    v = F.col(value)
+    snapped = [
+        F.min(F.when(v.cast("double") >= F.col("_pa")[i].cast("double"), v)).alias(name)
+        for i, name in enumerate(["pa25", "pa50", "pa75"])
+    ]
+    return joined.groupBy(*keys).agg(F.first("n").alias("n"), *snapped)
 
 
 def profile_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The twelve statistics of a host profile per group, in one aggregation."""
-    out = df.groupBy(*keys).agg(
-        *summary_aggs(value),
-        approx_quartile_agg(value).alias("_pa"),
-        exact_quartile_agg(value).alias("_p"),
-    )
-    return out.select(
-        *keys,
-        "count",
-        "max",
-        "min",
-        "avg",
-        "std",
-        "range",
-        *[F.col("_pa")[i].alias(n) for i, n in enumerate(["pa25", "pa50", "pa75"])],
-        *[F.col("_p")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])],
+    """The twelve statistics of a host profile per group.
+
+    One pass over (group, value, count) rows gives count, extremes, mean,
+    sample deviation (two-pass form around the group mean) and all six
+    quartiles at exact ranks, so every quartile reading is an actual reading
+    even near 2^63, where a double cannot hold it.
+    """
+    counts = _value_counts(df, keys, value).withColumn("_mean", F.col("_sum") / F.col("_n"))
+    v = F.col(value)
+    dev = F.col(value).cast("double") - F.col("_mean")
+    m2 = F.sum(F.col("_c") * dev * dev)
+    n = F.first("_n")
+    out = counts.groupBy(*keys).agg(
+        n.alias("count"),
+        F.max(v).alias("max"),
+        F.min(v).alias("min"),
+        F.first("_mean").alias("avg"),
+        F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("std"),
+        F.try_subtract(F.max(v), F.min(v)).alias("range"),
+        *_rank_quartiles(value),
+        *_exact_quartiles(value),
     )
+    return out
