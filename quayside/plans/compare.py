@@ -22,7 +22,7 @@ def duckdb_result(tables_dir: str, sql: str, tables: list[str]) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -54,14 +54,18 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+# Columns whose content is free-form and is not compared.
+OPEN_COLUMNS = {"reason"}
+
+
 def compare(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-6) -> list[str]:
     """Differences between the Spark result and the expected rows, compared as multisets."""
-    columns = list(spark_df.columns)
+    columns = [c for c in spark_df.columns if c not in OPEN_COLUMNS]
     problems = []
     missing = [c for c in columns if c not in expected.columns]
     if missing:
         return [f"expected result lacks columns {missing}"]
-    got = _rows(spark_df.toPandas(), columns)
+    got = _rows(spark_df.select(*columns).toPandas(), columns)
     want = _rows(expected, columns)
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != expected {len(want)}")

@@ -11,7 +11,8 @@ m_rec AS (
 ),
 m_obj AS (
   SELECT *, to_timestamp((epoch_us(arrival_ts) // 10000000 + 1) * 10) AS tick,
-         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS j
+         CASE WHEN json_valid(msg_value) AND NOT regexp_matches(msg_value, ',[ \\t\\r\\n]*[}\\]]')
+              AND json_type(CASE WHEN json_valid(msg_value) THEN msg_value END) = 'OBJECT' THEN msg_value END AS j
   FROM m_rec
 ),
 m_kind AS (
@@ -48,7 +49,8 @@ t_rec AS (
 ),
 t_obj AS (
   SELECT *, to_timestamp((epoch_us(arrival_ts) // 10000000 + 1) * 10) AS tick,
-         CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS j
+         CASE WHEN json_valid(msg_value) AND NOT regexp_matches(msg_value, ',[ \\t\\r\\n]*[}\\]]')
+              AND json_type(CASE WHEN json_valid(msg_value) THEN msg_value END) = 'OBJECT' THEN msg_value END AS j
   FROM t_rec
 ),
 triggers AS (
