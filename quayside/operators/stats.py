@@ -58,8 +58,10 @@ def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     is large, instead of holding them in an in-memory map.
     """
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    whole = Window.partitionBy(*keys)
-    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both frames share one partitioning and order, so one sort serves them.
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counted.withColumns(
         {
             "_n": F.sum("_c").over(whole),

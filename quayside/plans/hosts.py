@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import hosts, stats
@@ -97,29 +97,50 @@ def host_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def host_window_counts(
     spark: SparkSession, tables_dir: str, length_seconds: int = 1200, slide_seconds: int = 10
 ) -> DataFrame:
-    """Readings and records per host in sliding windows ending every ``slide`` seconds.
+    """Readings and records per host in sliding windows ending every ``slide`` seconds."""
+    valid = classified_metrics(spark, tables_dir).filter(F.col("reason").isNull())
+    return windowed_counts(valid, length_seconds, slide_seconds)
 
-    Readings are first reduced to one row per (host, tick); only those rows
-    are copied into the ``length / slide`` windows that contain them, so the
-    fan-out is bounded by hosts x ticks, not by the number of readings.
+
+def windowed_counts(valid: DataFrame, length_seconds: int = 1200, slide_seconds: int = 10) -> DataFrame:
+    """Sliding-window counts of readings and records per host, by a sweep over ticks.
+
+    Each (host, tick) adds its counts at the tick and removes them one window
+    length later; a running sum per host over those change points gives every
+    window's counts, and only runs with readings are expanded into window
+    ends. Work grows with the output and with the number of (host, tick)
+    pairs, never with readings times windows. The per-host running sum sees
+    one row per change point, which is bounded by the time span, not by the
+    data volume, even for the hottest host.
     """
-    readings = parse_metrics(spark, tables_dir)
-    per_tick = readings.groupBy("host", "tick").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("kafka_partition", "kafka_offset").alias("records"),
-    )
-    steps = length_seconds // slide_seconds
-    windows = per_tick.select(
+    n_items = F.size("items")
+    per_tick = valid.groupBy("host", "tick").agg(
+        F.sum(n_items).alias("readings"), F.count_if(n_items > 0).alias("records")
+    ).filter(F.col("readings") > 0)
+    shift = F.expr(f"INTERVAL {length_seconds} SECONDS")
+    changes = per_tick.select(
         "host",
-        "readings",
-        "records",
-        F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_k"),
-        "tick",
-    ).withColumn(
-        "window_end", F.timestamp_seconds(F.unix_seconds("tick") + F.col("_k") * slide_seconds)
-    )
-    return windows.groupBy("window_end", "host").agg(
-        F.sum("readings").alias("readings"), F.sum("records").alias("records")
+        F.explode(
+            F.array(
+                F.struct(F.col("tick").alias("w"), F.col("readings").alias("dr"), F.col("records").alias("dc")),
+                F.struct((F.col("tick") + shift).alias("w"), (-F.col("readings")).alias("dr"), (-F.col("records")).alias("dc")),
+            )
+        ).alias("e"),
+    ).groupBy("host", F.col("e.w").alias("w")).agg(F.sum("e.dr").alias("dr"), F.sum("e.dc").alias("dc"))
+    order = Window.partitionBy("host").orderBy("w")
+    running = changes.select(
+        "host",
+        "w",
+        F.sum("dr").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("readings"),
+        F.sum("dc").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("records"),
+        F.lead("w").over(order).alias("next_w"),
+    ).filter(F.col("readings") > 0)
+    step = F.expr(f"INTERVAL {slide_seconds} SECONDS")
+    return running.select(
+        F.explode(F.sequence("w", F.col("next_w") - step, step)).alias("window_end"),
+        "host",
+        F.col("readings").cast("bigint").alias("readings"),
+        F.col("records").cast("bigint").alias("records"),
     )
 
 
