@@ -46,3 +46,15 @@ def kind_is_integer(kind: Column) -> Column:
 def kind_is_number(kind: Column) -> Column:
     """Any JSON number."""
     return (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
+
+
+def typed_fields(obj: Column, schema) -> dict[str, Column]:
+    """Each field of a declared ``StructType`` read from the variant, cast to its type.
+
+    A field whose value cannot take the type (or is missing or JSON null)
+    reads as NULL; validity is decided separately from the JSON kinds.
+    """
+    return {
+        field.name: F.try_variant_get(obj, f"$.{field.name}", field.dataType.simpleString())
+        for field in schema.fields
+    }

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quayside.functions.json import json_kind, json_object, kind_is_integer, kind_is_number
+from quayside.functions.json import (
+    json_kind,
+    json_object,
+    kind_is_integer,
+    kind_is_number,
+    typed_fields,
+)
 from quayside.functions.numbers import INTEGER_PATTERN
 from quayside.functions.split import split_drop_trailing
 from quayside.functions.ticks import tick_end, tick_seconds
@@ -51,11 +57,9 @@ LOOKBACK_SECONDS = 1200
 TICK_SECONDS = 10
 
 
-def _host_text(obj: Column, kind: Column) -> Column:
+def _host_text(hosts_value: Column, kind: Column) -> Column:
     """``hosts`` as text: strings as given, numbers as their text, JSON null as NULL."""
-    return F.when(kind == F.lit("VOID"), F.lit(None).cast("string")).otherwise(
-        F.try_variant_get(obj, "$.hosts", "string")
-    )
+    return F.when(kind == F.lit("VOID"), F.lit(None).cast("string")).otherwise(hosts_value)
 
 
 def _host_reason(kind: Column) -> Column:
@@ -81,11 +85,13 @@ def classify_metrics(records: DataFrame, tick_seconds_: int = TICK_SECONDS) -> D
 
 def _parse_metrics(records: DataFrame, tick_seconds_: int) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
+    fields = typed_fields(F.col("_obj"), METRIC_PAYLOAD)
     parsed = parsed.withColumns(
         {
             "_hk": json_kind(F.col("_obj"), "hosts"),
             "_nk": json_kind(F.col("_obj"), "num"),
-            "_num": F.try_variant_get(F.col("_obj"), "$.num", "string"),
+            "_hosts": fields["hosts"],
+            "_num": fields["num"],
         }
     )
     items = split_drop_trailing(F.col("_num"), ",")
@@ -114,7 +120,7 @@ def _parse_metrics(records: DataFrame, tick_seconds_: int) -> DataFrame:
     return parsed.select(
         *KEEP,
         tick_end("arrival_ts", tick_seconds_).alias("tick"),
-        _host_text(F.col("_obj"), F.col("_hk")).alias("host"),
+        _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
         "items",
         reason_code(reason, METRIC_REASONS).alias("reason_code"),
     )
@@ -156,10 +162,13 @@ def classify_triggers(records: DataFrame, tick_seconds_: int = TICK_SECONDS) ->
 
 def _parse_triggers(records: DataFrame, tick_seconds_: int) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
+    fields = typed_fields(F.col("_obj"), TRIGGER_PAYLOAD)
     parsed = parsed.withColumns(
         {
             "_hk": json_kind(F.col("_obj"), "hosts"),
             "_mk": json_kind(F.col("_obj"), "message"),
+            "_hosts": fields["hosts"],
+            "_message": fields["message"],
         }
     )
     reason = (
@@ -170,10 +179,8 @@ def _parse_triggers(records: DataFrame, tick_seconds_: int) -> DataFrame:
     return parsed.select(
         *KEEP,
         tick_end("arrival_ts", tick_seconds_).alias("tick"),
-        _host_text(F.col("_obj"), F.col("_hk")).alias("host"),
-        F.when(
-            kind_is_integer(F.col("_mk")), F.variant_get(F.col("_obj"), "$.message", "bigint")
-        ).alias("message"),
+        _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
+        F.when(kind_is_integer(F.col("_mk")), F.col("_message")).alias("message"),
         reason_code(reason, TRIGGER_REASONS).alias("reason_code"),
     )
 

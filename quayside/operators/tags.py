@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quayside.functions.json import json_kind, json_object, kind_of
+from quayside.functions.json import json_kind, json_object, kind_of, typed_fields
 from quayside.functions.split import split_all
 
 # Declared schema of a tag line, fields in name order.
@@ -41,8 +41,7 @@ def classify_tags(lines: DataFrame, text: str = "json_text") -> DataFrame:
     )
     return parsed.select(
         *[c for c in lines.columns],
-        F.try_variant_get(F.col("_obj"), "$.host", "string").alias("host"),
-        F.try_variant_get(F.col("_obj"), "$.index", "bigint").alias("index"),
+        *[value.alias(name) for name, value in typed_fields(F.col("_obj"), TAG_SCHEMA).items()],
         reason.alias("reason"),
     )
 
