@@ -28,20 +28,31 @@ def counts_with_gaps(
     )
 
 
-def partition_counts(records: DataFrame) -> DataFrame:
+# Largest partition list broadcast to the tick grid; beyond it a shuffle join is used.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def partition_counts(records: DataFrame, partitions: DataFrame | None = None) -> DataFrame:
     """Records per partition in each non-empty tick of each topic, zeros included.
 
     Every partition seen anywhere in a topic gets a row in each of that
-    topic's non-empty ticks. The grid joins the topic's ticks with its
-    partitions on the topic; adaptive execution broadcasts the partition list
-    when it is small and splits a skewed topic otherwise.
+    topic's non-empty ticks. The (topic, partition) list is small and its
+    size is checked before it is broadcast to the topic's ticks; a topic's
+    ticks are never gathered in one task. ``partitions`` may be given from a
+    cheaper source (copies do not change it); by default it comes from
+    ``records``.
     """
     counted = records.groupBy("topic", "tick", "kafka_partition").agg(
         F.count(F.lit(1)).alias("records")
     )
     ticks = counted.select("topic", "tick").distinct()
-    parts = records.select("topic", "kafka_partition").distinct()
-    grid = ticks.join(parts, "topic")
+    parts = (partitions if partitions is not None else records).select("topic", "kafka_partition").distinct()
+    grid = ticks.join(broadcast_if_small(parts, MAX_BROADCAST_PARTITIONS), "topic")
     return grid.join(counted, ["topic", "tick", "kafka_partition"], "left").select(
         "topic",
         "tick",

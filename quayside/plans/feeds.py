@@ -12,7 +12,7 @@ from quayside.sources.messages import read_messages
 FEEDS = ["metric_msgs", "trigger_msgs", "deal_msgs", "landing_msgs"]
 
 
-def _all_records(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
+def _raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = [
         read_messages(spark, tables_dir, name).select(
             "topic", "kafka_partition", "kafka_offset", "arrival_ts"
@@ -22,7 +22,11 @@ def _all_records(spark: SparkSession, tables_dir: str, seconds: int = 10) -> Dat
     union = frames[0]
     for frame in frames[1:]:
         union = union.unionByName(frame)
-    return with_tick(distinct_records(union), seconds)
+    return union
+
+
+def _all_records(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
+    return with_tick(distinct_records(_raw_records(spark, tables_dir)), seconds)
 
 
 def topic_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def topic_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per partition in every non-empty 10-second batch of each topic."""
-    return counts.partition_counts(_all_records(spark, tables_dir))
+    return counts.partition_counts(_all_records(spark, tables_dir), _raw_records(spark, tables_dir))
 
 
 def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
