@@ -113,7 +113,29 @@ counted AS (SELECT to_timestamp((epoch_us(arrival_ts) // 5000000 + 1) * 5) AS ti
 grid AS (SELECT unnest(generate_series(min(tick), max(tick), INTERVAL 5 SECOND)) AS tick FROM counted)
 SELECT g.tick, coalesce(c.records, 0)::BIGINT AS records FROM grid g LEFT JOIN counted c ON c.tick = g.tick"""
 
+ARRIVAL_LATENESS_SQL = """
+WITH rec AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM (
+    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM metric_msgs UNION ALL
+    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM trigger_msgs UNION ALL
+    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM deal_msgs UNION ALL
+    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM landing_msgs)
+),
+prev AS (
+  SELECT *, max(arrival_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM rec
+),
+late AS (
+  SELECT topic, kafka_partition,
+         greatest(0.0, coalesce((epoch_us(p) - epoch_us(arrival_ts)) / 1e6, 0.0)) AS s FROM prev
+)
+SELECT topic, kafka_partition, count(*) AS records, count(*) FILTER (WHERE s > 0) AS late_records,
+       max(s) AS max_late_seconds
+FROM late GROUP BY topic, kafka_partition"""
+
 SQL = {
+    "arrival_lateness": ARRIVAL_LATENESS_SQL,
     "parse_deals": PARSE_DEALS_SQL,
     "band_deals": BAND_DEALS_SQL,
     "deals_space_range": DEALS_SPACE_RANGE_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import counts
+from quayside.operators import arrival, counts
 from quayside.operators.records import distinct_records, replayed_records as replays
 from quayside.operators.records import with_tick
 from quayside.sources.messages import read_messages
@@ -51,3 +51,22 @@ def landing_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ticked = with_tick(distinct_records(records), 5)
     return counts.counts_with_gaps(ticked, [], seconds=5)
+
+
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed partition: records, how many arrived late and by at most how much.
+
+    A record is late when an earlier offset of its partition carries a later
+    arrival time; the largest such gap is the lateness bound a streaming job
+    over that feed needs to emit complete ticks.
+    """
+    frames = [
+        read_messages(spark, tables_dir, name).select(
+            "topic", "kafka_partition", "kafka_offset", "arrival_ts", "ts_type"
+        )
+        for name in FEEDS
+    ]
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    return arrival.lateness_summary(distinct_records(union))

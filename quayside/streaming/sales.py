@@ -13,7 +13,7 @@ from quayside.streaming.common import TickClock, read_batches, start, tick_range
 
 SUMMARY_KEYS = ["tick", "year_month", "reg_cd", "reg_nm"]
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"]
-DEFAULT_LATENESS_SECONDS = 3 * 3600
+DEFAULT_LATENESS_SECONDS = 4 * 3600
 
 
 class SalesByBandJob:
