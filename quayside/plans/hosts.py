@@ -184,3 +184,12 @@ def publish_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trigger records re-encoded as keyless JSON messages."""
     valid = classified_triggers(spark, tables_dir).filter(F.col("reason").isNull())
     return publish_triggers_rows(valid)
+
+
+def publish_triggers_to(spark: SparkSession, tables_dir: str, servers: str, topic: str) -> DataFrame:
+    """Publish the re-encoded trigger messages to a Kafka topic and return them."""
+    from quayside.sinks.kafka import write_kafka
+
+    rows = publish_triggers(spark, tables_dir)
+    write_kafka(rows, servers, topic)
+    return rows

@@ -111,3 +111,14 @@ def test_approx_quartiles_rank_bound(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         assert ranks and min(abs(r - target) for r in ranks) <= math.ceil(n / 10000)
     assert row.pa25 <= row.pa50 <= row.pa75
+
+
+def test_kafka_rows_are_keyless_json(spark):
+    from quayside.plans.hosts import publish_triggers_rows
+    from quayside.sinks.kafka import kafka_rows
+
+    triggers = hosts.classify_triggers(
+        messages(spark, [(0, '{"message":7,"hosts":"dev","severity":"x"}'), (0, '{"message":"x","hosts":null}')])
+    ).filter(F.col("reason").isNull())
+    out = sorted((r.key, r.value) for r in kafka_rows(publish_triggers_rows(triggers)).collect())
+    assert out == [(None, "{}"), (None, '{"message":7,"hosts":"dev"}')]
