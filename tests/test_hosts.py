@@ -121,4 +121,4 @@ def test_kafka_rows_are_keyless_json(spark):
         messages(spark, [(0, '{"message":7,"hosts":"dev","severity":"x"}'), (0, '{"message":"x","hosts":null}')])
     ).filter(F.col("reason").isNull())
     out = sorted((r.key, r.value) for r in kafka_rows(publish_triggers_rows(triggers)).collect())
-    assert out == [(None, "{}"), (None, '{"message":7,"hosts":"dev"}')]
+    assert out == [(None, '{"message":7,"hosts":"dev"}'), (None, "{}")]
