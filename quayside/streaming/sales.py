@@ -36,7 +36,7 @@ class SalesByBandJob:
         self.clock = TickClock(spark, state_dir, lateness_seconds)
 
     def _emit(self, batch_id: int, after, through, upto_batch: int | None) -> None:
-        pending = self.spark.read.parquet(f"{self.state_dir}/pending")
+        pending = read_batches(self.spark, f"{self.state_dir}/pending", keep_batch_id=True)
         if upto_batch is not None:
             pending = pending.filter(F.col("batch_id") <= upto_batch)
         due = pending.filter(tick_range("tick", after, through)).drop("batch_id").distinct()
@@ -77,9 +77,10 @@ class SalesByBandJob:
     def drain(self) -> None:
         """Emit every remaining tick; for the end of a bounded replay only."""
         previous = self.clock.previous(2**62)
-        if read_batches(self.spark, f"{self.state_dir}/pending") is None:
+        pending = read_batches(self.spark, f"{self.state_dir}/pending")
+        if pending is None:
             return
-        newest = self.spark.read.parquet(f"{self.state_dir}/pending").agg(F.max("tick")).collect()[0][0]
+        newest = pending.agg(F.max("tick")).collect()[0][0]
         if newest is None or (previous is not None and newest <= previous):
             return
         drain_id = self.clock.next_drain_id()
