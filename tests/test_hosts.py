@@ -122,3 +122,22 @@ def test_kafka_rows_are_keyless_json(spark):
     ).filter(F.col("reason").isNull())
     out = sorted((r.key, r.value) for r in kafka_rows(publish_triggers_rows(triggers)).collect())
     assert out == [(None, '{"message":7,"hosts":"dev"}'), (None, "{}")]
+
+
+def test_bucketed_ranks_match_single_window(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [("hot", rnd.randint(-50, 5000)) for _ in range(3000)] + [(None, 5), (None, 9), ("one", 2**62)]
+    df = spark.createDataFrame(rows, "host string, cnt bigint")
+    split = {r.host: tuple(r)[1:] for r in stats.quartiles_exact_by(df, ["host"], "cnt", buckets=16).collect()}
+    whole = {r.host: tuple(r)[1:] for r in stats.quartiles_exact_by(df, ["host"], "cnt", buckets=1).collect()}
+    assert split == whole
+    values = sorted(v for h, v in rows if h == "hot")
+    n = len(values)
+    for q, got in zip([0.25, 0.5, 0.75], split["hot"][1:]):
+        pos = q * (n - 1)
+        k = int(pos)
+        want = values[k] + (values[min(k + 1, n - 1)] - values[k]) * (pos - k)
+        assert math.isclose(got, want, rel_tol=1e-12)
+    assert split["one"] == (1, 2.0**62, 2.0**62, 2.0**62)
