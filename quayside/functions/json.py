@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 
 def json_object(text: Column) -> Column:
-    """The payload as a variant when it is one complete JSON object, else NULL.
+    """The payload as a variant when it is exactly one complete JSON object, else NULL.
 
-    The parser stops after the first value, so text after the closing brace
-    (other than white space) is rejected separately.
+    The parser stops after the first value, so the text is parsed inside
+    ``[`` and ``]``: anything after the object (a stray brace, a second
+    value) then makes the whole text invalid, and the array must hold
+    exactly one element, which must be an object.
     """
-    parsed = F.try_parse_json(text)
-    complete = text.rlike(r"\}[ \t\r\n]*\z")
-    return F.when(
-        complete & F.schema_of_variant(parsed).startswith("OBJECT"), parsed
-    )
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def kind_of(variant: Column) -> Column:
