@@ -9,39 +9,42 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.ticks import tick_end
 from quayside.operators import deals
 from quayside.operators.records import RECORD_KEY
-from quayside.streaming.common import TickClock, read_batches, start, tick_range, write_batch
+from quayside.streaming.common import PendingStore, TickClock, start, tick_range, write_batch
 
 SUMMARY_KEYS = ["tick", "year_month", "reg_cd", "reg_nm"]
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"]
+DEAL_COLUMNS = [*RECORD_KEY, "tick", "year_month", "reg_cd", "reg_nm", "space", "price"]
 DEFAULT_LATENESS_SECONDS = 4 * 3600
 
 
 class SalesByBandJob:
     """Summarise each 10-second tick of the deal feed once the tick is complete.
 
-    Valid deals are kept in ``<state>/pending`` until their tick is older than
+    Valid deals are kept in a pending store until their tick is older than
     the newest tick seen minus ``lateness_seconds``; then the tick's summary
     is computed from every copy-free deal with that tick and written once,
     sorted by year_month, reg_cd and area. Deals arriving after their tick
     was emitted go to ``<state>/late`` instead of changing emitted rows.
     Each batch's record count goes to ``<state>/counts`` and the console.
+    The pending store is compacted to the not-yet-emitted deals every
+    ``compact_every`` batches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, state_dir: str, quarantine_dir: str,
-                 lateness_seconds: int = DEFAULT_LATENESS_SECONDS):
+                 lateness_seconds: int = DEFAULT_LATENESS_SECONDS, compact_every: int = 100):
         self.spark = spark
         self.output_dir = output_dir
         self.state_dir = state_dir.rstrip("/")
         self.quarantine_dir = quarantine_dir
         self.clock = TickClock(spark, state_dir, lateness_seconds)
+        self.pending = PendingStore(spark, f"{self.state_dir}/pending", compact_every)
 
-    def _emit(self, batch_id: int, after, through, upto_batch: int | None) -> None:
-        pending = read_batches(self.spark, f"{self.state_dir}/pending", keep_batch_id=True)
-        if upto_batch is not None:
-            pending = pending.filter(F.col("batch_id") <= upto_batch)
-        due = pending.filter(tick_range("tick", after, through)).drop("batch_id").distinct()
+    def _emit(self, out_id: int, pending: DataFrame | None, after, through) -> None:
+        if pending is None:
+            return
+        due = pending.filter(tick_range("tick", after, through)).distinct()
         summary = deals.band_summary(due, SUMMARY_KEYS)
-        write_batch(summary.orderBy("tick", "year_month", "reg_cd", "area"), self.output_dir, batch_id)
+        write_batch(summary.orderBy("tick", "year_month", "reg_cd", "area"), self.output_dir, out_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -59,33 +62,38 @@ class SalesByBandJob:
                 self.quarantine_dir,
                 batch_id,
             )
-            valid = classified.filter(F.col("reason").isNull()).select(*RECORD_KEY, "tick", "year_month", "reg_cd", "reg_nm", "space", "price")
-            previous = self.clock.previous(batch_id)
-            late = valid.filter(~tick_range("tick", previous, None))
-            write_batch(late, f"{self.state_dir}/late", batch_id)
-            on_time = valid.filter(tick_range("tick", previous, None))
-            write_batch(on_time, f"{self.state_dir}/pending", batch_id)
+            valid = classified.filter(F.col("reason").isNull()).select(*DEAL_COLUMNS)
+            previous, generation = self.clock.previous_state(batch_id)
+            write_batch(valid.filter(~tick_range("tick", previous, None)), f"{self.state_dir}/late", batch_id)
+            self.pending.write(valid.filter(tick_range("tick", previous, None)), batch_id)
             newest = batch.agg(F.max(tick_end("arrival_ts"))).collect()[0][0]
             mark = self.clock.advance(previous, newest)
+            pending = self.pending.read(generation, batch_id)
             if mark is not None and (previous is None or mark > previous):
-                self._emit(batch_id, previous, mark, batch_id)
-            self.clock.record(batch_id, mark)
+                self._emit(batch_id, pending, previous, mark)
+            if pending is not None and self.pending.due(batch_id):
+                keep = pending.filter(tick_range("tick", mark, None)).distinct()
+                generation = self.pending.compact(keep, batch_id)
+            self.clock.record(batch_id, mark, generation)
             classified.unpersist()
         finally:
             batch.unpersist()
 
     def drain(self) -> None:
         """Emit every remaining tick; for the end of a bounded replay only."""
-        previous = self.clock.previous(2**62)
-        pending = read_batches(self.spark, f"{self.state_dir}/pending")
+        last = self.clock.last_batch()
+        if last is None:
+            return
+        previous, generation = self.clock.previous_state(2**62)
+        pending = self.pending.read(generation, last)
         if pending is None:
             return
         newest = pending.agg(F.max("tick")).collect()[0][0]
         if newest is None or (previous is not None and newest <= previous):
             return
         drain_id = self.clock.next_drain_id()
-        self._emit(drain_id, previous, newest, None)
-        self.clock.record(drain_id, newest)
+        self._emit(drain_id, pending, previous, newest)
+        self.clock.record(drain_id, newest, generation)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: str = "10 seconds",
               available_now: bool = False) -> StreamingQuery:
