@@ -71,3 +71,31 @@ def sales_by_band_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def describe_deal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct deal record rendered as one line with its delivery metadata."""
     return deals.describe_records(distinct_records(read_messages(spark, tables_dir, "deal_msgs")))
+
+
+def run_sales_by_band(
+    spark: SparkSession, tables_dir: str, output_dir: str, quarantine_dir: str, counts_dir: str
+) -> DataFrame:
+    """The per-batch deal summary as a batch job over the stored feed.
+
+    Writes the sorted summary to ``output_dir``, unparseable deals to
+    ``quarantine_dir`` and the record count of every 10-second batch (empty
+    batches included) to ``counts_dir``. Deals are parsed once.
+    """
+    from quayside.operators.counts import counts_with_gaps
+
+    classified = classified_deals(spark, tables_dir).persist()
+    try:
+        write_quarantine(
+            classified.filter(F.col("reason").isNotNull()).select(
+                "kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"
+            ),
+            quarantine_dir,
+        )
+        counts_with_gaps(classified.select("topic", "tick"), []).write.mode("errorifexists").parquet(counts_dir)
+        valid = classified.filter(F.col("reason").isNull())
+        summary = deals.band_summary(valid, ["tick", *SUMMARY_KEYS])
+        summary.orderBy("tick", "year_month", "reg_cd", "area").write.mode("errorifexists").parquet(output_dir)
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(output_dir)

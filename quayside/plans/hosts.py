@@ -193,3 +193,28 @@ def publish_triggers_to(spark: SparkSession, tables_dir: str, servers: str, topi
     rows = publish_triggers(spark, tables_dir)
     write_kafka(rows, servers, topic)
     return rows
+
+
+def run_host_profile(
+    spark: SparkSession, tables_dir: str, output_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """The host profile as a batch job: profiles to ``output_dir``, bad records to ``quarantine_dir``.
+
+    Both feeds are parsed once (the parsed records are persisted for the two
+    writes); copies count once and invalid records never stop the job.
+    """
+    metrics = classified_metrics(spark, tables_dir).persist()
+    triggers = classified_triggers(spark, tables_dir).persist()
+    try:
+        rejected = metrics.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).unionByName(
+            triggers.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        )
+        write_quarantine(rejected, quarantine_dir)
+        pairs = hosts.trigger_pairs(triggers.filter(F.col("reason").isNull()))
+        rows = hosts.lookback_rows(hosts.metric_readings(metrics), pairs)
+        profile = stats.profile_by(rows, ["trigger_tick", "host"], "cnt").withColumnRenamed("trigger_tick", "tick")
+        profile.write.mode("errorifexists").parquet(output_dir)
+    finally:
+        metrics.unpersist()
+        triggers.unpersist()
+    return spark.read.parquet(output_dir)

@@ -74,3 +74,18 @@ def _no_duplicates(pairs):
     if len(keys) != len(set(keys)):
         raise ValueError("duplicate key")
     return dict(pairs)
+
+
+def test_batch_jobs_write_results_and_quarantine(spark, small_dir, scratch):
+    from quayside.plans import deals as deal_plans
+
+    profile = hosts.run_host_profile(spark, small_dir, f"{scratch}/profile", f"{scratch}/bad-hosts")
+    assert profile.count() == hosts.host_profile(spark, small_dir).count()
+    bad = spark.read.parquet(f"{scratch}/bad-hosts").count()
+    assert bad == hosts.quarantine_metrics(spark, small_dir).count() + hosts.quarantine_triggers(spark, small_dir).count()
+    summary = deal_plans.run_sales_by_band(
+        spark, small_dir, f"{scratch}/sales", f"{scratch}/bad-deals", f"{scratch}/counts"
+    )
+    assert summary.count() == deal_plans.sales_by_band(spark, small_dir).count()
+    counts = spark.read.parquet(f"{scratch}/counts")
+    assert counts.agg({"records": "sum"}).first()[0] == deal_plans.classified_deals(spark, small_dir).count()
