@@ -53,11 +53,6 @@ def with_tick(df: DataFrame, seconds: int = 10, ts: str = "arrival_ts", name: st
     return df.withColumn(name, tick_end(ts, seconds))
 
 
-def split_by_reason(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a frame whose ``reason`` is NULL when valid."""
-    return df.filter(F.col("reason").isNull()), df.filter(F.col("reason").isNotNull())
-
-
 def replayed_records(*feeds: DataFrame) -> DataFrame:
     """Records delivered more than once, with their number of deliveries."""
     keys = None

@@ -39,11 +39,6 @@ def approx_quartile_agg(value: str, accuracy: int = APPROX_ACCURACY) -> Column:
     return F.percentile_approx(F.col(value), QUARTILES, accuracy)
 
 
-def exact_quartile_agg(value: str) -> Column:
-    """Array of three quartiles interpolated at q (n - 1) over the sorted values."""
-    return F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUARTILES]))
-
-
 def describe_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """count, max, min, avg, std and range of ``value`` per group."""
     return df.groupBy(*keys).agg(*summary_aggs(value))
