@@ -5,6 +5,7 @@ from tests.helpers import at, messages
 
 
 def test_lateness_matches_brute_force_across_blocks(spark):
+    # Arrival times made up for the test, some pushed back on purpose.
     rnd = random.Random(7)
     rows = []
     for part in range(3):

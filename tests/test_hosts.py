@@ -51,6 +51,7 @@ def test_num_items_valid(spark, num, readings):
     assert got == readings
 
 
+# Payloads made up for the test, each broken on purpose.
 @pytest.mark.parametrize(
     "payload",
     [
@@ -64,7 +65,7 @@ def test_num_items_valid(spark, num, readings):
         '{"hosts":"a","num":"9223372036854775808"}',
         '{"hosts":"a","num":12}',
         '{"num":"1"}',
-        "{hosts:dev,num:'1,2'}",  # made-up malformed payload
+        "{hosts:dev,num:'1,2'}",
         "host=dev num=1,2",
         '{"hosts":"a","num":"1"',
         '{"hosts":"a","num":"1","hosts":"b"}',

@@ -40,6 +40,7 @@ def test_word_count_files_round_trip(spark, scratch):
 
 
 def test_tags(spark):
+    # Tag lines made up for the test, some truncated or mistyped on purpose.
     rows = [
         (1, '{"index":1,"host":"dev#aa"}'),
         (2, '{"index":2,"host":"dev#"}'),
@@ -77,6 +78,7 @@ def test_socket_lines(spark):
     import datetime as dt
 
     t0 = dt.datetime(2026, 3, 2, 0, 0, 1)
+    # Socket lines made up for the test, some short or padded on purpose.
     rows = [
         (t0, "2018/05/03 11:34:47.521,aa,bb,cc,test0"),
         (t0, "a,,"),
