@@ -207,6 +207,7 @@ def lookback_rows(
     readings: DataFrame,
     pairs: DataFrame,
     lookback_seconds: int = LOOKBACK_SECONDS,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """Every reading each distinct trigger pair selects from its look-back window.
 
@@ -245,4 +246,5 @@ def lookback_rows(
         "pos",
         F.col("tick").alias("reading_tick"),
         "cnt",
+        *(extra or []),
     )

@@ -67,12 +67,26 @@ def triggered_lookback_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def host_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twelve statistics per (trigger tick, host) over the host's look-back window."""
-    rows = triggered_lookback_rows(spark, tables_dir)
-    return stats.profile_by(rows, ["trigger_tick", "host"], "cnt").withColumnRenamed(
-        "trigger_tick", "tick"
-    )
+def host_profile(spark: SparkSession, tables_dir: str, spread_hot_groups: bool = False) -> DataFrame:
+    """Twelve statistics per (trigger tick, host) over the host's look-back window.
+
+    Each (trigger tick, host) group is ranked by one window task, which is
+    bounded by one host's 1,200 seconds of readings. With
+    ``spread_hot_groups`` each host's readings are first cut into value
+    ranges at approximate quantiles and every group is ranked range by range
+    (same results, more shuffles), for feeds where one host's look-back
+    window outgrows a task.
+    """
+    readings = parse_metrics(spark, tables_dir)
+    pairs = distinct_triggers(spark, tables_dir)
+    keys = ["trigger_tick", "host"]
+    if spread_hot_groups:
+        bucketed = stats.assign_buckets(readings, ["host"], "cnt")
+        rows = hosts.lookback_rows(bucketed, pairs, extra=["_b"])
+        profile = stats.profile_by_buckets(rows, keys, "cnt")
+    else:
+        profile = stats.profile_by(hosts.lookback_rows(readings, pairs), keys, "cnt")
+    return profile.withColumnRenamed("trigger_tick", "tick")
 
 
 def profile_json(profile: DataFrame) -> DataFrame:

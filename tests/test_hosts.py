@@ -142,3 +142,18 @@ def test_bucketed_ranks_match_single_window(spark):
         want = values[k] + (values[min(k + 1, n - 1)] - values[k]) * (pos - k)
         assert math.isclose(got, want, rel_tol=1e-12)
     assert split["one"] == (1, 2.0**62, 2.0**62, 2.0**62)
+
+
+def test_spread_profile_matches_single_window(spark, small_dir):
+    from quayside.plans import hosts as plans
+
+    cols = ["tick", "host", "count", "max", "min", "range", "pa25", "pa50", "pa75"]
+    plain = {tuple(r) for r in plans.host_profile(spark, small_dir).select(*cols).collect()}
+    spread = {tuple(r) for r in plans.host_profile(spark, small_dir, spread_hot_groups=True).select(*cols).collect()}
+    assert plain == spread and plain
+    left = {(r.tick, r.host): r for r in plans.host_profile(spark, small_dir).collect()}
+    for r in plans.host_profile(spark, small_dir, spread_hot_groups=True).collect():
+        other = left[(r.tick, r.host)]
+        for key in ["avg", "std", "p25", "p50", "p75"]:
+            a, b = r[key], other[key]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
