@@ -68,6 +68,11 @@ def sales_by_band_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.band_summary(valid_deals(spark, tables_dir), SUMMARY_KEYS)
 
 
+def deal_price_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price per square metre of all valid deals by month, district and area band."""
+    return deals.price_per_area_summary(valid_deals(spark, tables_dir), SUMMARY_KEYS)
+
+
 def describe_deal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct deal record rendered as one line with its delivery metadata."""
     return deals.describe_records(distinct_records(read_messages(spark, tables_dir, "deal_msgs")))

@@ -134,7 +134,14 @@ SELECT topic, kafka_partition, count(*) AS records, count(*) FILTER (WHERE s > 0
        max(s) AS max_late_seconds
 FROM late GROUP BY topic, kafka_partition"""
 
+DEAL_PRICE_PER_AREA_SQL = f"""WITH {_DEALS},
+rated AS (SELECT *, CAST(price AS DOUBLE) / CAST(space AS DOUBLE) AS ppa FROM banded WHERE space > 0)
+SELECT year_month, reg_cd, reg_nm, area, count(*) AS deals, round(avg(ppa), 2) AS avg_price_per_m2,
+       round(min(ppa), 2) AS min_price_per_m2, round(max(ppa), 2) AS max_price_per_m2
+FROM rated GROUP BY year_month, reg_cd, reg_nm, area"""
+
 SQL = {
+    "deal_price_per_area": DEAL_PRICE_PER_AREA_SQL,
     "arrival_lateness": ARRIVAL_LATENESS_SQL,
     "parse_deals": PARSE_DEALS_SQL,
     "band_deals": BAND_DEALS_SQL,
