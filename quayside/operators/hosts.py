@@ -72,7 +72,7 @@ def _host_reason(kind: Column) -> Column:
     )
 
 
-def classify_metrics(records: DataFrame, tick_seconds_: int = TICK_SECONDS) -> DataFrame:
+def classify_metrics(records: DataFrame, seconds: int = TICK_SECONDS) -> DataFrame:
     """Parse metric records, one row per distinct record; ``reason`` is NULL for valid ones.
 
     Adds ``tick``, ``host`` and ``items`` (the reading texts). A record is
@@ -80,10 +80,10 @@ def classify_metrics(records: DataFrame, tick_seconds_: int = TICK_SECONDS) -> D
     null) and ``num`` (a string whose items are all 64-bit integers).
     Replayed copies are dropped after parsing (see ``drop_copies``).
     """
-    return drop_copies(_parse_metrics(records, tick_seconds_), METRIC_REASONS)
+    return drop_copies(_parse_metrics(records, seconds), METRIC_REASONS)
 
 
-def _parse_metrics(records: DataFrame, tick_seconds_: int) -> DataFrame:
+def _parse_metrics(records: DataFrame, seconds: int) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), METRIC_PAYLOAD)
     parsed = parsed.withColumns(
@@ -119,7 +119,7 @@ def _parse_metrics(records: DataFrame, tick_seconds_: int) -> DataFrame:
     )
     return parsed.select(
         *KEEP,
-        tick_end("arrival_ts", tick_seconds_).alias("tick"),
+        tick_end("arrival_ts", seconds).alias("tick"),
         _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
         "items",
         reason_code(reason, METRIC_REASONS).alias("reason_code"),
@@ -149,7 +149,7 @@ def metric_readings(classified: DataFrame) -> DataFrame:
     )
 
 
-def classify_triggers(records: DataFrame, tick_seconds_: int = TICK_SECONDS) -> DataFrame:
+def classify_triggers(records: DataFrame, seconds: int = TICK_SECONDS) -> DataFrame:
     """Parse trigger records, one row per distinct record; ``reason`` is NULL for valid ones.
 
     Adds ``tick``, ``host`` and ``message`` (the source's ``message`` field
@@ -157,10 +157,10 @@ def classify_triggers(records: DataFrame, tick_seconds_: int = TICK_SECONDS) ->
     payload is a JSON object with a ``hosts`` key holding a string, a number
     or null.
     """
-    return drop_copies(_parse_triggers(records, tick_seconds_), TRIGGER_REASONS)
+    return drop_copies(_parse_triggers(records, seconds), TRIGGER_REASONS)
 
 
-def _parse_triggers(records: DataFrame, tick_seconds_: int) -> DataFrame:
+def _parse_triggers(records: DataFrame, seconds: int) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), TRIGGER_PAYLOAD)
     parsed = parsed.withColumns(
@@ -178,7 +178,7 @@ def _parse_triggers(records: DataFrame, tick_seconds_: int) -> DataFrame:
     )
     return parsed.select(
         *KEEP,
-        tick_end("arrival_ts", tick_seconds_).alias("tick"),
+        tick_end("arrival_ts", seconds).alias("tick"),
         _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
         F.when(kind_is_integer(F.col("_mk")), F.col("_message")).alias("message"),
         reason_code(reason, TRIGGER_REASONS).alias("reason_code"),
