@@ -23,16 +23,22 @@ def word_count(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     the session's checkpoint folder.
     """
     counts = text.word_counts(_lines(spark, tables_dir))
-    write_pair_lines(counts, output_dir or fresh_dir(spark, "word-count"), "word", "count")
-    return counts
+    return _save_counts(spark, counts, output_dir or fresh_dir(spark, "word-count"))
+
+
+def _save_counts(spark: SparkSession, counts: DataFrame, output_dir: str) -> DataFrame:
+    """Count once: stage the counts as Parquet, write the text lines from them, return them."""
+    staged = fresh_dir(spark, "word-count-staged")
+    counts.write.parquet(staged)
+    result = spark.read.parquet(staged)
+    write_pair_lines(result, output_dir, "word", "count")
+    return result
 
 
 def word_count_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Word counts of a folder of text files, saved as ``(word,count)`` lines."""
     lines = spark.read.option("recursiveFileLookup", "true").text(input_dir)
-    counts = text.word_counts(lines)
-    write_pair_lines(counts, output_dir, "word", "count")
-    return counts
+    return _save_counts(spark, text.word_counts(lines), output_dir)
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
