@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the deal and feed-monitoring jobs."""
+"""DuckDB reference SQL for the deal jobs."""
 
 # Valid, copy-free deals with their typed fields (the parse_deals result).
 # Fields are split at every '|' and trailing empty fields dropped.
@@ -70,70 +70,6 @@ SELECT kafka_partition, kafka_offset,
 FROM (SELECT DISTINCT * FROM deal_msgs)
 WHERE msg_value IS DISTINCT FROM '{}'"""
 
-_ALL = """
-all_rec AS (
-  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts FROM (
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts FROM metric_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts FROM trigger_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts FROM deal_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts FROM landing_msgs)
-),
-ticked AS (
-  SELECT *, to_timestamp((epoch_us(arrival_ts) // 10000000 + 1) * 10) AS tick FROM all_rec
-)"""
-
-TOPIC_BATCH_COUNTS_SQL = f"""WITH {_ALL},
-counted AS (SELECT topic, tick, count(*) AS records FROM ticked GROUP BY topic, tick),
-bounds AS (SELECT topic, min(tick) AS lo, max(tick) AS hi FROM counted GROUP BY topic),
-grid AS (SELECT topic, unnest(generate_series(lo, hi, INTERVAL 10 SECOND)) AS tick FROM bounds)
-SELECT g.topic, g.tick, coalesce(c.records, 0)::BIGINT AS records
-FROM grid g LEFT JOIN counted c ON c.topic = g.topic AND c.tick = g.tick"""
-
-TOPIC_PARTITION_COUNTS_SQL = f"""WITH {_ALL},
-counted AS (SELECT topic, tick, kafka_partition, count(*) AS records FROM ticked
-            GROUP BY topic, tick, kafka_partition),
-ticks AS (SELECT DISTINCT topic, tick FROM ticked),
-parts AS (SELECT DISTINCT topic, kafka_partition FROM ticked)
-SELECT t.topic, t.tick, p.kafka_partition, coalesce(c.records, 0)::BIGINT AS records
-FROM ticks t JOIN parts p ON p.topic = t.topic
-LEFT JOIN counted c ON c.topic = t.topic AND c.tick = t.tick AND c.kafka_partition = p.kafka_partition"""
-
-REPLAYED_RECORDS_SQL = """
-SELECT topic, kafka_partition, kafka_offset, count(*) AS deliveries FROM (
-  SELECT topic, kafka_partition, kafka_offset FROM metric_msgs UNION ALL
-  SELECT topic, kafka_partition, kafka_offset FROM trigger_msgs UNION ALL
-  SELECT topic, kafka_partition, kafka_offset FROM deal_msgs UNION ALL
-  SELECT topic, kafka_partition, kafka_offset FROM landing_msgs)
-GROUP BY topic, kafka_partition, kafka_offset HAVING count(*) > 1"""
-
-LANDING_BATCH_COUNTS_SQL = """
-WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts FROM landing_msgs),
-counted AS (SELECT to_timestamp((epoch_us(arrival_ts) // 5000000 + 1) * 5) AS tick, count(*) AS records
-            FROM rec GROUP BY 1),
-grid AS (SELECT unnest(generate_series(min(tick), max(tick), INTERVAL 5 SECOND)) AS tick FROM counted)
-SELECT g.tick, coalesce(c.records, 0)::BIGINT AS records FROM grid g LEFT JOIN counted c ON c.tick = g.tick"""
-
-ARRIVAL_LATENESS_SQL = """
-WITH rec AS (
-  SELECT DISTINCT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM (
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM metric_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM trigger_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM deal_msgs UNION ALL
-    SELECT topic, kafka_partition, kafka_offset, arrival_ts, ts_type FROM landing_msgs)
-),
-prev AS (
-  SELECT *, max(arrival_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
-  FROM rec
-),
-late AS (
-  SELECT topic, kafka_partition,
-         greatest(0.0, coalesce((epoch_us(p) - epoch_us(arrival_ts)) / 1e6, 0.0)) AS s FROM prev
-)
-SELECT topic, kafka_partition, count(*) AS records, count(*) FILTER (WHERE s > 0) AS late_records,
-       max(s) AS max_late_seconds
-FROM late GROUP BY topic, kafka_partition"""
-
 DEAL_PRICE_PER_AREA_SQL = f"""WITH {_DEALS},
 rated AS (SELECT *, CAST(price AS DOUBLE) / CAST(space AS DOUBLE) AS ppa FROM banded WHERE space > 0)
 SELECT year_month, reg_cd, reg_nm, area, count(*) AS deals, round(avg(ppa), 2) AS avg_price_per_m2,
@@ -142,7 +78,6 @@ FROM rated GROUP BY year_month, reg_cd, reg_nm, area"""
 
 SQL = {
     "deal_price_per_area": DEAL_PRICE_PER_AREA_SQL,
-    "arrival_lateness": ARRIVAL_LATENESS_SQL,
     "parse_deals": PARSE_DEALS_SQL,
     "band_deals": BAND_DEALS_SQL,
     "deals_space_range": DEALS_SPACE_RANGE_SQL,
@@ -151,8 +86,4 @@ SQL = {
     "sales_by_band_total": SALES_BY_BAND_TOTAL_SQL,
     "quarantine_deals": QUARANTINE_DEALS_SQL,
     "describe_deal_records": DESCRIBE_DEAL_RECORDS_SQL,
-    "topic_batch_counts": TOPIC_BATCH_COUNTS_SQL,
-    "topic_partition_counts": TOPIC_PARTITION_COUNTS_SQL,
-    "replayed_records": REPLAYED_RECORDS_SQL,
-    "landing_batch_counts": LANDING_BATCH_COUNTS_SQL,
 }
