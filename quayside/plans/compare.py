@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def duckdb_result(tables_dir: str, sql: str, tables: list[str]) -> pd.DataFrame:
@@ -35,6 +36,15 @@ def _normal(value):
     return value
 
 
+def _micros(value):
+    if value is None or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
+        return None
+    stamp = pd.Timestamp(value)
+    if stamp.tzinfo is None:
+        stamp = stamp.tz_localize("UTC")
+    return int(stamp.value // 1000)
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
@@ -65,7 +75,15 @@ def compare(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-6) -> l
     missing = [c for c in columns if c not in expected.columns]
     if missing:
         return [f"expected result lacks columns {missing}"]
-    got = _rows(spark_df.select(*columns).toPandas(), columns)
+    # Timestamps are compared as epoch microseconds, whatever either side's zone.
+    times = [c for c, t in spark_df.dtypes if c in columns and t.startswith("timestamp")]
+    spark_side = spark_df.select(
+        *[F.unix_micros(F.col(c)).alias(c) if c in times else F.col(c) for c in columns]
+    ).toPandas()
+    expected = expected.copy()
+    for c in times:
+        expected[c] = [_micros(v) for v in expected[c]]
+    got = _rows(spark_side, columns)
     want = _rows(expected, columns)
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != expected {len(want)}")

@@ -89,3 +89,19 @@ def test_batch_jobs_write_results_and_quarantine(spark, small_dir, scratch):
     assert summary.count() == deal_plans.sales_by_band(spark, small_dir).count()
     counts = spark.read.parquet(f"{scratch}/counts")
     assert counts.agg({"records": "sum"}).first()[0] == deal_plans.classified_deals(spark, small_dir).count()
+
+
+def test_results_do_not_depend_on_session_zone(spark, small_dir):
+    from quayside.plans import sockets
+
+    def snapshot():
+        stamps = sorted((r.stamp, r.day) for r in sockets.stamp_lines(spark, small_dir).collect())
+        ticks = sorted(json.loads(r.value)["tick"] for r in hosts.profile_json(hosts.host_profile(spark, small_dir)).collect())
+        return stamps, ticks
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
