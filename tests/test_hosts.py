@@ -157,3 +157,19 @@ def test_spread_profile_matches_single_window(spark, small_dir):
         for key in ["avg", "std", "p25", "p50", "p75"]:
             a, b = r[key], other[key]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_kafka_source_rows_map_onto_the_record_shape(spark):
+    import datetime as dt
+
+    from quayside.sources.messages import MESSAGE_SCHEMA, from_kafka_rows
+
+    stamp = dt.datetime(2018, 5, 3, 11, 34, 47, 521000)
+    kafka = spark.createDataFrame(
+        [(None, b'{"message":1,"hosts":"dev","num":"1,2"}', "host-metrics", 8, 9, stamp, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    records = from_kafka_rows(kafka)
+    assert records.schema == MESSAGE_SCHEMA
+    readings = hosts.metric_readings(hosts.classify_metrics(records))
+    assert sorted((r.kafka_partition, r.kafka_offset, r.pos, r.cnt) for r in readings.collect()) == [(8, 9, 1, 1), (8, 9, 2, 2)]
