@@ -35,7 +35,11 @@ def work_dir(spark: SparkSession) -> str:
     driver can see the files. Without one, a folder below the session's
     warehouse directory is used, which is shared storage on a cluster too.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote session has no SparkContext; use its settings
+        path = None
+    path = path or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/quayside-work"
