@@ -105,3 +105,24 @@ def test_results_do_not_depend_on_session_zone(spark, small_dir):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_capped_tokens_are_rows_of_the_full_explosion(spark, small_dir):
+    capped = [tuple(r) for r in tags.tags_capped(spark, small_dir).collect()]
+    full = {(r.line_id, r.pos): tuple(r) for r in tags.tags_drop_source(spark, small_dir).collect()}
+    assert len(capped) == min(50, len(full))
+    assert len({(r[0], r[1]) for r in capped}) == len(capped)
+    assert all(full[(r[0], r[1])] == r for r in capped)
+
+
+def test_probe_reports_absence_then_columns(spark, small_dir):
+    from quayside.plans import landing
+
+    rows = landing.probe_target_table(spark, small_dir).collect()
+    before = [r for r in rows if r.stage == "before_load"]
+    after = sorted((r.ordinal, r.column_name, r.column_type) for r in rows if r.stage == "after_load")
+    assert len(before) == 1 and before[0].exists is False
+    assert after == [
+        (1, "kafka_partition", "int"), (2, "kafka_offset", "bigint"), (3, "col_0", "string"),
+        (4, "col_1", "int"), (5, "col_2", "bigint"), (6, "col_3", "float"), (7, "col_4", "double"),
+    ]
