@@ -126,3 +126,13 @@ def test_probe_reports_absence_then_columns(spark, small_dir):
         (1, "kafka_partition", "int"), (2, "kafka_offset", "bigint"), (3, "col_0", "string"),
         (4, "col_1", "int"), (5, "col_2", "bigint"), (6, "col_3", "float"), (7, "col_4", "double"),
     ]
+
+
+def test_preview_logs_every_feed(spark, small_dir):
+    from quayside.plans import streams
+
+    log = {r.feed: r for r in streams.preview_batches(spark, small_dir, rows=3).collect()}
+    assert set(log) == {"metric_msgs", "trigger_msgs", "deal_msgs", "socket_lines"}
+    for feed, row in log.items():
+        assert row.records == spark.read.parquet(f"{small_dir}/{feed}.parquet").count()
+        assert row.rows_shown == min(3, row.records)
