@@ -90,7 +90,7 @@ def fit(
     rows are kept by a hash of their statistics, at an even rate. A fifth of the
     sample, by another hash, is used for calibration only.
     """
-    rows = labelled.select("stats", F.col(label_col).cast("double").alias("label")).dropna()
+    rows = labelled.select("stats", F.col(label_col).cast("double").alias("label")).dropna().checkpoint()
     n = rows.count()
     if not n:
         return {}
