@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def format_utc(ts: Column, pattern: str, spark: SparkSession | None = None) -> Column:
+def format_utc(ts: Column, pattern: str) -> Column:
     """Render ``ts`` with a datetime ``pattern`` as wall time in UTC.
 
-    ``date_format`` renders in the session zone; shifting by that zone first
-    makes the text the UTC wall time. Fractions are truncated, not rounded.
+    ``date_format`` follows the session zone, and shifting by that zone is an
+    hour off around clock changes; the CSV writer takes a zone of its own.
+    ``pattern`` may hold no comma or quote. Fractions are truncated.
     """
-    spark = spark or SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
-    if zone not in ("UTC", "Z", "GMT", "Etc/UTC", "+00:00"):
-        ts = F.to_utc_timestamp(ts, zone)
-    return F.date_format(ts, pattern)
+    text = F.to_csv(F.struct(ts.alias("ts")), {"timeZone": "UTC", "timestampFormat": pattern})
+    return F.when(ts.isNotNull(), text)

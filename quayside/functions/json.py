@@ -21,12 +21,15 @@ def json_object(text: Column) -> Column:
     The parser stops after the first value, so the text is parsed inside
     ``[`` and ``]``: anything after the object (a stray brace, a second
     value) then makes the whole text invalid, and the array must hold
-    exactly one element, which must be an object.
+    exactly one element, which must be an object. Only a text that closes the
+    array itself could still hide something behind the object, so texts with
+    a ``]`` must also parse as a field's value.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first)
+    complete = ~text.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(single & F.schema_of_variant(first).startswith("OBJECT") & complete, first)
 
 
 def kind_of(variant: Column) -> Column:

@@ -19,7 +19,7 @@ DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[\x00-\x20
 
 def strip_control(text: Column) -> Column:
     """Remove leading and trailing characters whose code point is at most U+0020."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.trim(text, F.lit("".join(map(chr, range(0x21)))))
 
 
 def is_integer_text(text: Column) -> Column:

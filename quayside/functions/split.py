@@ -24,10 +24,13 @@ def split_all(text: Column | str, sep: str) -> Column:
 
 
 def split_drop_trailing(text: Column | str, sep: str) -> Column:
-    """Fields between separators with trailing empty fields removed."""
+    """Fields between separators (one character each) with trailing empty fields removed."""
+    if len(sep) != 1:
+        raise ValueError("the separator must be a single character")
     text = _col(text)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{quoted})+\\z", "")
+    # Trimming is linear; a pattern anchored at the end is tried at every separator of the text.
+    stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -47,11 +47,10 @@ def token_counts(lines: DataFrame, keys: list[str], line: str = "line", sep: str
 
 def stamp(lines: DataFrame, ts: str = "arrival_ts") -> DataFrame:
     """Add the sender's clock text ``yyyy/MM/dd HH:mm:ss.SSS`` and the UTC date."""
-    spark = lines.sparkSession
     return lines.withColumns(
         {
-            "stamp": format_utc(F.col(ts), "yyyy/MM/dd HH:mm:ss.SSS", spark),
-            "day": format_utc(F.col(ts), "yyyy-MM-dd", spark),
+            "stamp": format_utc(F.col(ts), "yyyy/MM/dd HH:mm:ss.SSS"),
+            "day": format_utc(F.col(ts), "yyyy-MM-dd"),
         }
     )
 

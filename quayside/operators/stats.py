@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = [0.25, 0.5, 0.75]
-# Accuracy of the quartile sketch: rank error at most n / APPROX_ACCURACY.
-APPROX_ACCURACY = 10000
+# Accuracy of the quartile sketch: rank error at most n / APPROX_ACCURACY. The
+# sketch keeps every value while a group has fewer than half as many readings.
+APPROX_ACCURACY = 20000
 
 
 def summary_aggs(value: str) -> list[Column]:
@@ -100,108 +101,6 @@ def _rank_quartiles(value: str) -> list[Column]:
 RANK_BUCKETS = 64
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _bucketed_value_counts(df: DataFrame, keys: list[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Distinct values per group with multiplicity, group size and exact cumulative count.
-
-    A group as large as a third of all rows must not be ranked in one task.
-    Each group's value range is cut into ``buckets`` ranges at approximate
-    quantiles (a bounded sketch per group); small per-bucket totals give every
-    bucket's starting rank, and a window inside each bucket finishes the
-    cumulative count. Ranks stay exact: the sketch only decides where ranges
-    are cut.
-    """
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    if buckets > 1:
-        qs = [i / buckets for i in range(1, buckets)]
-        cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(value), qs, APPROX_ACCURACY).alias("_cuts"))
-        right = cuts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_cuts")
-        bucketed = counted.join(right, _null_safe_on(counted, right, keys, "_k_"), "inner").select(
-            *keys,
-            value,
-            "_c",
-            F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_b"),
-        )
-    else:
-        bucketed = counted.withColumn("_b", F.lit(0))
-    totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_t"))
-    by_bucket = Window.partitionBy(*keys).orderBy("_b")
-    starts = totals.select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys],
-        F.col("_b").alias("_s_b"),
-        F.coalesce(
-            F.sum("_t").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_t").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-    )
-    cond = _null_safe_on(bucketed, starts, keys, "_s_") & (bucketed["_b"] == starts["_s_b"])
-    placed = bucketed.join(starts, cond, "inner").select(*keys, value, "_c", "_b", "_before", "_n")
-    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return placed.withColumn("_cum", F.col("_before") + F.sum("_c").over(inside))
-
-
-def quartiles_exact_by(df: DataFrame, keys: list[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """n and the exact interpolated quartiles p25, p50, p75 per group.
-
-    Ranks come from :func:`_bucketed_value_counts`, so even a group holding a
-    large share of all rows is ranked by many tasks.
-    """
-    counts = _bucketed_value_counts(df, keys, value, buckets)
-    return counts.groupBy(*keys).agg(F.first("_n").alias("n"), *_exact_quartiles(value))
-
-
-def quartiles_approx_by(
-    df: DataFrame, keys: list[str], value: str, accuracy: int = APPROX_ACCURACY
-) -> DataFrame:
-    """n and approximate quartiles pa25, pa50, pa75 per group, each an actual value.
-
-    A bounded sketch per group (``percentile_approx``, rank error at most
-    n / accuracy) finds each quartile. The sketch works in double precision,
-    so a second pass snaps each result to the smallest actual value whose
-    double is not below it, which is the sketch's value itself whenever
-    values are exact as doubles. Both passes keep bounded state per group.
-    """
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.col(value)).alias("n"), approx_quartile_agg(value, accuracy).alias("_pa")
-    )
-    right = sketch.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "n", "_pa")
-    cond = None
-    for k in keys:
-        part = df[k].eqNullSafe(right[f"_k_{k}"])
-        cond = part if cond is None else cond & part
-    joined = df.join(right, cond, "inner")
-    v = F.col(value)
-    snapped = [
-        F.min(F.when(v.cast("double") >= F.col("_pa")[i].cast("double"), v)).alias(name)
-        for i, name in enumerate(["pa25", "pa50", "pa75"])
-    ]
-    return joined.groupBy(*keys).agg(F.first("n").alias("n"), *snapped)
-
-
-def profile_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The twelve statistics of a host profile per group.
-
-    One pass over (group, value, count) rows gives count, extremes, mean,
-    sample deviation (two-pass form around the group mean) and all six
-    quartiles at exact ranks, so every quartile reading is an actual reading
-    even near 2^63, where a double cannot hold it. Each group is ranked by
-    one window task; :func:`profile_by_buckets` spreads large groups.
-    """
-    counts = _value_counts(df, keys, value).withColumn("_mean", F.col("_sum") / F.col("_n"))
-    return _profile_aggregate(counts, keys, value)
-
-
-# Value ranges each group is cut into before ranking, so no group is ranked in one task.
-RANK_BUCKETS = 64
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
     cond = None
     for k in keys:

@@ -73,6 +73,11 @@ def deal_price_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals.price_per_area_summary(valid_deals(spark, tables_dir), SUMMARY_KEYS)
 
 
+def district_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price per square metre by district, area band and month, with the change from the month before."""
+    return deals.price_trend(valid_deals(spark, tables_dir))
+
+
 def describe_deal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct deal record rendered as one line with its delivery metadata."""
     return deals.describe_records(distinct_records(read_messages(spark, tables_dir, "deal_msgs")))

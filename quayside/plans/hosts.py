@@ -108,15 +108,13 @@ def host_profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def host_window_counts(
-    spark: SparkSession, tables_dir: str, length_seconds: int = 1200, slide_seconds: int = 10
-) -> DataFrame:
-    """Readings and records per host in sliding windows ending every ``slide`` seconds."""
+def host_window_counts(spark: SparkSession, tables_dir: str, length_seconds: int = 1200) -> DataFrame:
+    """Readings and records per host in sliding windows that end every tick."""
     valid = classified_metrics(spark, tables_dir).filter(F.col("reason").isNull())
-    return windowed_counts(valid, length_seconds, slide_seconds)
+    return windowed_counts(valid, length_seconds)
 
 
-def windowed_counts(valid: DataFrame, length_seconds: int = 1200, slide_seconds: int = 10) -> DataFrame:
+def windowed_counts(valid: DataFrame, length_seconds: int = 1200) -> DataFrame:
     """Sliding-window counts of readings and records per host, by a sweep over ticks.
 
     Each (host, tick) adds its counts at the tick and removes them one window
@@ -149,7 +147,7 @@ def windowed_counts(valid: DataFrame, length_seconds: int = 1200, slide_seconds:
         F.sum("dc").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("records"),
         F.lead("w").over(order).alias("next_w"),
     ).filter(F.col("readings") > 0)
-    step = F.expr(f"INTERVAL {slide_seconds} SECONDS")
+    step = F.expr(f"INTERVAL {hosts.TICK_SECONDS} SECONDS")
     return running.select(
         F.explode(F.sequence("w", F.col("next_w") - step, step)).alias("window_end"),
         "host",

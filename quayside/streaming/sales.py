@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.ticks import tick_end
 from quayside.operators import deals
 from quayside.operators.records import RECORD_KEY
 from quayside.streaming.common import PendingStore, TickClock, start, tick_range, write_batch
@@ -14,14 +13,14 @@ from quayside.streaming.common import PendingStore, TickClock, start, tick_range
 SUMMARY_KEYS = ["tick", "year_month", "reg_cd", "reg_nm"]
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"]
 DEAL_COLUMNS = [*RECORD_KEY, "tick", "year_month", "reg_cd", "reg_nm", "space", "price"]
-DEFAULT_LATENESS_SECONDS = 4 * 3600
 
 
 class SalesByBandJob:
     """Summarise each 10-second tick of the deal feed once the tick is complete.
 
-    Valid deals are kept in a pending store until their tick is older than
-    the newest tick seen minus ``lateness_seconds``; then the tick's summary
+    Valid deals are kept in a pending store until their tick is complete under
+    ``lateness_seconds`` (see :class:`TickClock`; None: at the end of a bounded
+    replay); then the tick's summary
     is computed from every copy-free deal with that tick and written once,
     sorted by year_month, reg_cd and area. Deals arriving after their tick
     was emitted go to ``<state>/late`` instead of changing emitted rows.
@@ -31,7 +30,7 @@ class SalesByBandJob:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, state_dir: str, quarantine_dir: str,
-                 lateness_seconds: int = DEFAULT_LATENESS_SECONDS, compact_every: int = 100):
+                 lateness_seconds: int | None, compact_every: int = 100):
         self.spark = spark
         self.output_dir = output_dir
         self.state_dir = state_dir.rstrip("/")
@@ -63,10 +62,12 @@ class SalesByBandJob:
                 batch_id,
             )
             valid = classified.filter(F.col("reason").isNull()).select(*DEAL_COLUMNS)
-            previous, generation = self.clock.previous_state(batch_id)
-            write_batch(valid.filter(~tick_range("tick", previous, None)), f"{self.state_dir}/late", batch_id)
+            previous, generation, newest = self.clock.previous_state(batch_id)
+            late = valid.filter(~tick_range("tick", previous, None))
+            write_batch(late, f"{self.state_dir}/late", batch_id)
+            print(f"deal feed batch {batch_id}: {late.count()} deals later than the bound")
             self.pending.write(valid.filter(tick_range("tick", previous, None)), batch_id)
-            newest = batch.agg(F.max(tick_end("arrival_ts"))).collect()[0][0]
+            newest = self.clock.see(newest, batch)
             mark = self.clock.advance(previous, newest)
             pending = self.pending.read(generation, batch_id)
             if mark is not None and (previous is None or mark > previous):
@@ -74,7 +75,7 @@ class SalesByBandJob:
             if pending is not None and self.pending.due(batch_id):
                 keep = pending.filter(tick_range("tick", mark, None)).distinct()
                 generation = self.pending.compact(keep, batch_id)
-            self.clock.record(batch_id, mark, generation)
+            self.clock.record(batch_id, mark, generation, newest)
             classified.unpersist()
         finally:
             batch.unpersist()
@@ -84,7 +85,7 @@ class SalesByBandJob:
         last = self.clock.last_batch()
         if last is None:
             return
-        previous, generation = self.clock.previous_state(2**62)
+        previous, generation, seen = self.clock.previous_state(last + 1)
         pending = self.pending.read(generation, last)
         if pending is None:
             return
@@ -93,7 +94,7 @@ class SalesByBandJob:
             return
         drain_id = self.clock.next_drain_id()
         self._emit(drain_id, pending, previous, newest)
-        self.clock.record(drain_id, newest, generation)
+        self.clock.record(drain_id, newest, generation, seen)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: str = "10 seconds",
               available_now: bool = False) -> StreamingQuery:

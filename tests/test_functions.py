@@ -46,5 +46,43 @@ def test_strip_control_and_format(spark):
     df = spark.createDataFrame([("\t te st \r\n",)], "v string")
     assert df.select(strip_control(F.col("v"))).first()[0] == "te st"
     ts = spark.createDataFrame([(dt.datetime(2018, 5, 3, 11, 34, 47, 521999),)], "ts timestamp")
-    row = ts.select(format_utc(F.col("ts"), "yyyy/MM/dd HH:mm:ss.SSS", spark)).first()
+    row = ts.select(format_utc(F.col("ts"), "yyyy/MM/dd HH:mm:ss.SSS")).first()
     assert row[0] == "2018/05/03 11:34:47.521"
+
+
+def test_text_after_the_object_is_not_json(spark):
+    from quayside.functions.json import json_object
+
+    # Made-up payloads, most of them broken on purpose.
+    texts = {'{"a":1}': True, ' {"a":[1]} ': True, '{"a":1}] junk': False, '{"a":1}} junk': False, '{"a":1},{}': False, "[1]": False, '{"a":"]"}': True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", json_object(F.col("t")).isNotNull().alias("ok")).collect()} == texts
+
+
+def test_long_runs_of_spaces_are_linear(spark):
+    import time
+
+    df = spark.createDataFrame([("a" + " " * 40_000 + "b",)], "v string")
+    began = time.perf_counter()
+    row = df.select(split_drop_trailing(F.col("v"), " ").alias("w"), strip_control(F.col("v")).alias("s")).first()
+    assert len(row.w) == 40_001 and len(row.s) == 40_002 and time.perf_counter() - began < 5
+
+
+def test_utc_text_around_a_clock_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = spark.sql("SELECT timestamp_seconds(1772937000) AS ts")  # 2026-03-08 02:30 in UTC
+        assert ts.select(format_utc(F.col("ts"), "yyyy-MM-dd HH:mm")).first()[0] == "2026-03-08 02:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_approximate_quartiles_are_exact_for_small_groups(spark):
+    from quayside.operators.stats import quartiles_approx_by, quartiles_exact_by
+
+    for n in (6_500, 9_999):
+        df = spark.range(n).select(F.lit("h").alias("host"), (F.xxhash64("id") % 10**12).alias("cnt")).repartition(7)
+        low = sorted(r.cnt for r in df.collect())
+        row = quartiles_approx_by(df, ["host"], "cnt").first().asDict()
+        assert [v for k, v in row.items() if k.startswith("pa")] == [low[-(-n * q // 4) - 1] for q in (1, 2, 3)]
+        assert quartiles_exact_by(df, ["host"], "cnt").count() == 1
