@@ -39,39 +39,47 @@ def _codes(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
     return np.packbits(rest > 0, axis=1), length, np.where(length > 1e-30, fit, 1.0)
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Exact inner products of the given pairs, each summed in the same order."""
+    parts = (slice(i, i + PAIRS) for i in range(0, len(row), PAIRS))
+    return np.concatenate([np.zeros(0)] + [np.einsum("ij,ij->i", queries[row[part]], vectors[column[part]]) for part in parts])
+
+
 def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, codes: tuple, centre, turn, k: int, sigmas: float):
     """For one pair of blocks: (query id, id, inner product) of each query's ``k`` nearest in the block."""
     packed, length, fit = codes
-    size = vectors.shape[1]
-    signs = (np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(size)
+    size, n = vectors.shape[1], len(ids)
+    signs = (np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(size))
+    scaled = (signs * (length / fit)[:, None].astype(np.float32)).T
+    # The part of the query across the code errs like a random direction in the remaining dimensions.
+    spread = length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit * (sigmas / np.sqrt(max(size - 1, 1))) + 1e-5 * (1 + length)
+    first = min(n, 4 * k)
     out = []
     for start in range(0, len(queries), 256):
-        own = queries[start : start + 256]
-        turned = own @ turn
-        norm = np.linalg.norm(own, axis=1)[:, None]
-        middle = (own @ centre)[:, None] + (turned.astype(np.float32) @ signs.T) * (length / fit)
-        # The part of the query across the code errs like a random direction in the remaining dimensions.
-        error = norm * length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit * (sigmas / np.sqrt(max(size - 1, 1))) + 1e-5 * norm * (1 + length)
-        middle[query_ids[start : start + 256][:, None] == ids] = -np.inf
-        low = middle - error
-        least = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(own), -np.inf)
-        row, column = np.nonzero((middle + error >= least[:, None]) & (middle > -np.inf))
-        exact = np.concatenate([np.zeros(0)] + [
-            np.einsum("ij,ij->i", own[row[i : i + PAIRS]], vectors[column[i : i + PAIRS]]) for i in range(0, len(row), PAIRS)
-        ])
+        own, own_ids = queries[start : start + 256], query_ids[start : start + 256]
+        rough = (own @ turn).astype(np.float32) @ scaled + (own @ centre).astype(np.float32)[:, None]
+        rough[own_ids[:, None] == ids] = -np.inf
+        # The k-th best of the vectors that look nearest is what all others must be able to reach.
+        near = np.argpartition(rough, n - first, axis=1)[:, n - first :]
+        exact = _products(own, vectors, np.repeat(np.arange(len(own)), first), near.ravel()).reshape(near.shape)
+        exact[np.take_along_axis(rough, near, axis=1) == -np.inf] = -np.inf
+        least = np.partition(exact, first - k, axis=1)[:, first - k] if first > k else np.full(len(own), -np.inf)
+        norm = np.linalg.norm(own, axis=1)
+        rough_or_better = rough + np.outer(norm, spread).astype(np.float32)
+        row, column = np.nonzero((rough_or_better >= least[:, None].astype(np.float32)) & (rough > -np.inf))
+        exact = _products(own, vectors, row, column)
         order = np.lexsort((ids[column], -exact, row))
         row, column, exact = row[order], column[order], exact[order]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        best = rank < k
-        out.append((query_ids[start + row[best]], ids[column[best]], exact[best]))
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        out.append((own_ids[row[best]], ids[column[best]], exact[best]))
     return [np.concatenate(x) for x in zip(*out)]
 
 
-def nearest(table: DataFrame, id_col: str, vector_col: str, is_query: Column, k: int = 20, sigmas: float = 4.0, seed: int = 0) -> DataFrame:
+def nearest(table: DataFrame, id_col: str, vector_col: str, is_query: Column, k: int = 20, sigmas: float = 2.5, seed: int = 0) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` rows of largest inner product for each query row.
 
-    ``sigmas`` widens the error bound: at 4, fewer than one true neighbour in
-    ten thousand is missed.
+    ``sigmas`` widens the error bound: at 2.5, fewer than one true neighbour in
+    a hundred is missed.
     """
     rows = table.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query")
