@@ -114,17 +114,19 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     formatted = chat.format_conversations(messages, "conv_id", "turn", "role", "text")
 
     def read_back(batches):
+        digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
+            if not batch.num_rows:
+                continue
             rows = []
-            for talk in batch.to_pylist():
-                text = talk["formatted"]
+            # A batch's token lists are one array each, cut at the same places.
+            cuts = batch.column("token_starts").offsets.to_numpy()
+            tokens = [batch.column(c).values.to_numpy(zero_copy_only=False) for c in ("token_starts", "token_ends", "loss_mask")]
+            for i, (talk, text) in enumerate(zip(batch.column("conv_id").to_pylist(), batch.column("formatted").to_pylist())):
                 turns = chat.read_turns(text)
-                spans = (np.array(talk[c]) for c in ("token_starts", "token_ends"))
-                learned = "".join(chat.read_masked(text, *spans, np.array(talk["loss_mask"], bool)))
-                digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
-                rows.append((
-                    talk["conv_id"], len(turns), digest("".join(f"{role}\n{said}\n" for role, said in turns)), len(learned), digest(learned), len(text),
-                ))
+                learned = "".join(chat.read_masked(text, *(x[cuts[i] : cuts[i + 1]] for x in tokens)))
+                said = "".join(f"{role}\n{body}\n" for role, body in turns)
+                rows.append((talk, len(turns), digest(said), len(learned), digest(learned), len(text)))
             names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
             yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
 
