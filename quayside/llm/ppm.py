@@ -177,15 +177,23 @@ def _most_frequent(table: DataFrame, count: str) -> Column:
     return (F.col(count) > 0) & (step >= least) if steps and least < math.inf else F.lit(False)
 
 
-def _token_costs(vocabulary: DataFrame, n_train: int, depth: int) -> DataFrame:
-    """(word, cost): the natural log probability of every token."""
-    known = vocabulary.where("n > 0")
-    once = max(1, known.where("n = 1").count())
-    whole = known.select("word", F.log(F.col("n") / (n_train + once)).alias("cost"))
-    new = _byte_contexts(vocabulary.where("n = 0"), depth).checkpoint()
-    learned = _counted_contexts(known, depth).unionByName(new.select("gram", F.lit(0).cast("long").alias("n")).distinct())
-    spelled = new.join(_trie_costs(learned.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint(), depth), "gram").groupBy("word").agg(F.sum("cost").alias("cost"))
-    return whole.unionByName(spelled.withColumn("cost", F.col("cost") + math.log(once / (n_train + once))))
+def _scored_tokens(vocabulary: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """(word, n_all, known, base, cost) of every token, with log10 probabilities, and the number of learned tokens."""
+    n_train, kinds, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    once = max(1, once)
+    base = F.log10((F.col("n") + 0.1) / (n_train + 0.1 * (kinds + 1)))
+
+    def listed(words: DataFrame, cost: Column) -> DataFrame:
+        return words.select("word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), (cost / math.log(10)).alias("cost"))
+
+    known, new = vocabulary.where("n > 0"), vocabulary.where("n = 0")
+    spelled = _byte_contexts(new, depth).checkpoint()
+    learned = _counted_contexts(known, depth).unionByName(spelled.select("gram", F.lit(0).cast("long").alias("n")).distinct())
+    trie = _trie_costs(learned.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint(), depth)
+    new = new.join(spelled.join(trie, "gram").groupBy("word").agg(F.sum("cost").alias("spelled")), "word")
+    # Only new tokens need joins; what known ones cost follows from their own counts.
+    new = listed(new, F.col("spelled") + math.log(once / (n_train + once))).checkpoint()
+    return listed(known, F.log(F.col("n") / (n_train + once))).unionByName(new), n_train
 
 
 def _passages(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,7 +213,11 @@ def _passages(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray,
 
 
 def _passage_costs(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row per passage of every text: its context and hash, and the sums over its tokens."""
+    """One row per passage of every text: its context and hash, and sums over its tokens.
+
+    Only ``cost`` is needed by passage. The other sums are right by text: those
+    of frequent tokens stand in its first passage.
+    """
     short = F.octet_length("word") <= HOT_WORD_BYTES
     hot = scored.where(_most_frequent(scored.where(short), "n_all") & short).drop("n_all").toArrow().combine_chunks()
     names = ("known", "base", "cost")
@@ -222,18 +234,23 @@ def _passage_costs(docs: DataFrame, scored: DataFrame) -> DataFrame:
             number = np.repeat(np.arange(n), np.diff(starts, append=len(owner)))
             at = pc.fill_null(pc.index_in(coded.dictionary, value_set=frequent), -1).to_numpy()[codes]
             found = at >= 0
-            sums = [np.bincount(number[found], weights=column[at[found]], minlength=n) for column in values.T]
+            opening = number[np.searchsorted(owner, np.arange(batch.num_rows))][owner]
+            sums = [
+                np.bincount((number if name == "cost" else opening)[found], weights=column[at[found]], minlength=n) for name, column in zip(names, values.T)
+            ]
+            tokens = np.bincount(opening, minlength=n)
             rest, times = np.unique(number[~found] * size + codes[~found], return_counts=True)
-            # One row per passage for what was found, under a key that no word has, and one per other word.
-            rows = np.concatenate([np.arange(n), rest // size])
-            first = np.arange(len(rows)) < n
+            # One row per other word of a passage, the first of which carries what is known of the passage.
+            # A passage without any has one row, under a key that no word has.
+            bare = np.setdiff1d(np.arange(n), rest // size)
+            rows = np.append(rest // size, bare)
+            first = np.append(np.diff(rest // size, prepend=-1) > 0, np.ones(len(bare), bool))
             text = pa.array(owner[starts][rows])
-            words = pa.concat_arrays([pa.array([f"\n{i}" for i in range(n)], pa.string()), coded.dictionary.take(pa.array(rest % size))])
-            spare = np.zeros(len(rest))
+            words = pa.concat_arrays([coded.dictionary.take(pa.array(rest % size)), pa.array([f"\n{i}" for i in bare], pa.string())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(text), batch.column("held").take(text), pa.array(starts[rows]), words,
-                 pa.array(np.append(np.zeros(n, np.int64), times)), pa.array(np.append(np.diff(starts, append=len(owner)), spare.astype(np.int64))),
-                 *(pa.array(x.view(np.int64)[rows], mask=~first) for x in (context, passage)), *(pa.array(np.append(x, spare)) for x in sums)],
+                 pa.array(np.append(times, np.zeros(len(bare), np.int64))), pa.array(np.where(first, tokens[rows], 0)),
+                 *(pa.array(x.view(np.int64)[rows], mask=~first) for x in (context, passage)), *(pa.array(np.where(first, x[rows], 0.0)) for x in sums)],
                 schema.names,
             )
 
@@ -252,8 +269,10 @@ def _passage_costs(docs: DataFrame, scored: DataFrame) -> DataFrame:
 def _repeated(passages: DataFrame) -> DataFrame:
     """(context, passage, held, edge, escape) where a learned text has the context: log10 probabilities of the passage, if seen, and of any other."""
     pairs = passages.where("context != 0").groupBy("context", "passage").agg(F.count_if(~F.col("held")).alias("n"), F.count("*").alias("rows"))
-    contexts = pairs.groupBy("context").agg(F.sum("n").alias("all"), F.count_if(F.col("n") > 0).alias("kinds"), F.sum("rows").alias("rows"))
-    both = pairs.drop("rows").join(contexts.where("rows > 1").drop("rows"), "context").withColumn("held", F.explode(F.array(F.lit(True), F.lit(False))))
+    # Held-out and learned texts, as far as the passage occurs in them.
+    sides = F.filter(F.array(F.lit(True), F.lit(False)), lambda held: F.when(held, F.col("n") < F.col("rows")).otherwise(F.col("n") > 0))
+    contexts = pairs.groupBy("context").agg(F.sum("n").alias("all"), F.count_if(F.col("n") > 0).alias("kinds"), F.sum("rows").alias("uses"))
+    both = pairs.join(contexts.where("uses > 1"), "context").withColumn("held", F.explode(sides))
     # A learned text does not count itself.
     own = F.when(F.col("held"), 0).otherwise(1)
     left = both.select(
@@ -277,10 +296,7 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column, d
     held = F.coalesce(held_out, F.lit(False))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), held.alias("held"), (~held).alias("learn"))
     vocabulary = _counted_tokens(docs).checkpoint()
-    n_train, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    base = F.log10((F.col("n") + 0.1) / (n_train + 0.1 * (kinds + 1)))
-    counted = vocabulary.select("word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"))
-    scored = counted.join(_token_costs(vocabulary, n_train, depth), "word").withColumn("cost", F.col("cost") / math.log(10)).checkpoint()
+    scored, n_train = _scored_tokens(vocabulary, depth)
     passages = _passage_costs(docs, scored).checkpoint()
     total = passages.join(_repeated(passages), ["context", "passage", "held"], "left").withColumn("cost", F.coalesce("edge", F.col("escape") + F.col("cost"), "cost"))
     return total.groupBy("id").agg(
