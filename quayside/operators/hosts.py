@@ -50,16 +50,35 @@ METRIC_REASONS = [
 ]
 TRIGGER_REASONS = METRIC_REASONS[:4]
 
-# Record columns carried through parsing (the payload is kept for quarantine).
-KEEP = ["topic", "kafka_partition", "kafka_offset", "arrival_ts", "msg_value"]
+# Record columns carried through parsing: what identifies a record, and what a quarantine shows of it.
+IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
+PAYLOAD = ["arrival_ts", "msg_value"]
+# A number as it is written after its key. Strings cannot hold this: quotes are escaped in them.
+NUMBER_HOST = r'"hosts"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 LOOKBACK_SECONDS = 1200
 TICK_SECONDS = 10
 
 
+def _carried(payload: bool) -> list[Column]:
+    """The record columns to carry. In place of the payload, its hash tells a copy from another record."""
+    rest = [F.col(c) for c in PAYLOAD] if payload else [F.xxhash64(*PAYLOAD).alias("payload_hash")]
+    return [*(F.col(c) for c in IDENTITY), *rest]
+
+
 def _host_text(hosts_value: Column, kind: Column) -> Column:
-    """``hosts`` as text: strings as given, numbers as their text, JSON null as NULL."""
-    return F.when(kind == F.lit("VOID"), F.lit(None).cast("string")).otherwise(hosts_value)
+    """``hosts`` as text: strings as given, numbers as they are written, JSON null as NULL.
+
+    Parsing rewrites numbers (``1.50`` becomes ``1.5``), so their text is taken
+    from the payload: the first number under such a key that equals the parsed one.
+    """
+    written = F.regexp_extract_all("msg_value", F.lit(NUMBER_HOST), F.lit(1))
+    equal = F.filter(written, lambda text: text.try_cast("double") == hosts_value.try_cast("double"))
+    return (
+        F.when(kind == F.lit("VOID"), F.lit(None).cast("string"))
+        .when(kind_is_number(kind), F.coalesce(F.get(equal, F.lit(0)), hosts_value))
+        .otherwise(hosts_value)
+    )
 
 
 def _host_reason(kind: Column) -> Column:
@@ -72,18 +91,19 @@ def _host_reason(kind: Column) -> Column:
     )
 
 
-def classify_metrics(records: DataFrame, seconds: int = TICK_SECONDS) -> DataFrame:
+def classify_metrics(records: DataFrame, seconds: int = TICK_SECONDS, payload: bool = True) -> DataFrame:
     """Parse metric records, one row per distinct record; ``reason`` is NULL for valid ones.
 
     Adds ``tick``, ``host`` and ``items`` (the reading texts). A record is
     valid when its payload is a JSON object with ``hosts`` (string, number or
     null) and ``num`` (a string whose items are all 64-bit integers).
-    Replayed copies are dropped after parsing (see ``drop_copies``).
+    Replayed copies are dropped after parsing (see ``drop_copies``). Jobs that
+    quarantine nothing leave the ``payload`` out of that shuffle.
     """
-    return drop_copies(_parse_metrics(records, seconds), METRIC_REASONS)
+    return drop_copies(_parse_metrics(records, seconds, payload), METRIC_REASONS)
 
 
-def _parse_metrics(records: DataFrame, seconds: int) -> DataFrame:
+def _parse_metrics(records: DataFrame, seconds: int, payload: bool) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), METRIC_PAYLOAD)
     parsed = parsed.withColumns(
@@ -118,7 +138,7 @@ def _parse_metrics(records: DataFrame, seconds: int) -> DataFrame:
         )
     )
     return parsed.select(
-        *KEEP,
+        *_carried(payload),
         tick_end("arrival_ts", seconds).alias("tick"),
         _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
         "items",
@@ -149,18 +169,18 @@ def metric_readings(classified: DataFrame) -> DataFrame:
     )
 
 
-def classify_triggers(records: DataFrame, seconds: int = TICK_SECONDS) -> DataFrame:
+def classify_triggers(records: DataFrame, seconds: int = TICK_SECONDS, payload: bool = True) -> DataFrame:
     """Parse trigger records, one row per distinct record; ``reason`` is NULL for valid ones.
 
     Adds ``tick``, ``host`` and ``message`` (the source's ``message`` field
     when it is a JSON integer, else NULL). A trigger is valid when its
     payload is a JSON object with a ``hosts`` key holding a string, a number
-    or null.
+    or null. ``payload`` is as in :func:`classify_metrics`.
     """
-    return drop_copies(_parse_triggers(records, seconds), TRIGGER_REASONS)
+    return drop_copies(_parse_triggers(records, seconds, payload), TRIGGER_REASONS)
 
 
-def _parse_triggers(records: DataFrame, seconds: int) -> DataFrame:
+def _parse_triggers(records: DataFrame, seconds: int, payload: bool) -> DataFrame:
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), TRIGGER_PAYLOAD)
     parsed = parsed.withColumns(
@@ -177,7 +197,7 @@ def _parse_triggers(records: DataFrame, seconds: int) -> DataFrame:
         .otherwise(_host_reason(F.col("_hk")))
     )
     return parsed.select(
-        *KEEP,
+        *_carried(payload),
         tick_end("arrival_ts", seconds).alias("tick"),
         _host_text(F.col("_hosts"), F.col("_hk")).alias("host"),
         F.when(kind_is_integer(F.col("_mk")), F.col("_message")).alias("message"),
@@ -203,13 +223,8 @@ def same_tick_readings(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     return readings.join(right, cond, "left_semi")
 
 
-def lookback_rows(
-    readings: DataFrame,
-    pairs: DataFrame,
-    lookback_seconds: int = LOOKBACK_SECONDS,
-    extra: list[str] | None = None,
-) -> DataFrame:
-    """Every reading each distinct trigger pair selects from its look-back window.
+def _in_lookback(readings: DataFrame, pairs: DataFrame, lookback_seconds: int) -> DataFrame:
+    """``readings`` with the ``trigger_tick`` of each distinct trigger pair whose look-back window holds them.
 
     For a pair (T, host) the window holds that host's readings with tick t in
     ``(T - lookback, T]``. The range is turned into an equi-join by cutting
@@ -220,31 +235,32 @@ def lookback_rows(
     execution splits any bucket that is still skewed. The exact range is a
     residual filter. A reading appears once per pair that covers it.
     """
-    span = lookback_seconds
+    bucket = F.floor(tick_seconds("tick") / lookback_seconds)
     trig = pairs.select(
-        F.col("tick").alias("trigger_tick"),
-        F.col("host").alias("_th"),
-        F.explode(
-            F.array(
-                F.floor(tick_seconds("tick") / span),
-                F.floor(tick_seconds("tick") / span) - 1,
-            )
-        ).alias("_bucket"),
+        F.col("tick").alias("trigger_tick"), F.col("host").alias("_th"), F.explode(F.array(bucket, bucket - 1)).alias("_tb")
     )
-    read = readings.withColumn("_bucket", F.floor(tick_seconds("tick") / span))
+    read = readings.withColumn("_bucket", bucket)
     cond = (
-        (read["_bucket"] == trig["_bucket"])
+        (read["_bucket"] == trig["_tb"])
         & read["host"].eqNullSafe(trig["_th"])
         & (read["tick"] <= trig["trigger_tick"])
-        & (read["tick"] > trig["trigger_tick"] - F.expr(f"INTERVAL {span} SECONDS"))
+        & (read["tick"] > trig["trigger_tick"] - F.expr(f"INTERVAL {lookback_seconds} SECONDS"))
     )
-    return read.join(trig, cond, "inner").select(
-        "trigger_tick",
-        read["host"],
-        "kafka_partition",
-        "kafka_offset",
-        "pos",
-        F.col("tick").alias("reading_tick"),
-        "cnt",
-        *(extra or []),
+    return read.join(trig, cond, "inner").drop("_bucket", "_tb", "_th")
+
+
+def lookback_rows(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Every reading each distinct trigger pair selects from its look-back window."""
+    return _in_lookback(readings, pairs, lookback_seconds).select(
+        "trigger_tick", "host", "kafka_partition", "kafka_offset", "pos", F.col("tick").alias("reading_tick"), "cnt"
     )
+
+
+def lookback_counts(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """How many readings ``n`` of each value the trigger pairs' look-back windows hold, by tick.
+
+    Equal readings of a tick are counted before the join, which copies each of
+    its rows to every trigger in reach.
+    """
+    counted = readings.groupBy("host", "tick", "cnt").agg(F.count(F.lit(1)).alias("n"))
+    return _in_lookback(counted, pairs, lookback_seconds).select("trigger_tick", "host", "cnt", "n")

@@ -45,28 +45,6 @@ def describe_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return df.groupBy(*keys).agg(*summary_aggs(value))
 
 
-def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Distinct values per group with their multiplicity and cumulative count.
-
-    Rows are first reduced to (group, value, count), combined map-side, so a
-    hot group shrinks to its distinct values before the window. The window
-    then sorts each group's distinct values, spilling to disk when a group
-    is large, instead of holding them in an in-memory map.
-    """
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Both frames share one partitioning and order, so one sort serves them.
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counted.withColumns(
-        {
-            "_n": F.sum("_c").over(whole),
-            "_cum": F.sum("_c").over(upto),
-            "_sum": F.sum(F.col("_c") * F.col(value).cast("double")).over(whole),
-        }
-    )
-
-
 def _at_rank(value: str, rank: Column) -> Column:
     """The value at 1-based ``rank`` of the sorted group."""
     return F.min(F.when(F.col("_cum") >= rank, F.col(value)))
@@ -186,57 +164,24 @@ def quartiles_approx_by(
     return joined.groupBy(*keys).agg(F.first("n").alias("n"), *snapped)
 
 
-def profile_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The twelve statistics of a host profile per group.
-
-    One pass over (group, value, count) rows gives count, extremes, mean,
-    sample deviation (two-pass form around the group mean) and all six
-    quartiles at exact ranks, so every quartile reading is an actual reading
-    even near 2^63, where a double cannot hold it.
-    """
-    counts = _value_counts(df, keys, value).withColumn("_mean", F.col("_sum") / F.col("_n"))
-    v = F.col(value)
-    dev = F.col(value).cast("double") - F.col("_mean")
-    m2 = F.sum(F.col("_c") * dev * dev)
-    n = F.first("_n")
-    out = counts.groupBy(*keys).agg(
-        n.alias("count"),
-        F.max(v).alias("max"),
-        F.min(v).alias("min"),
-        F.first("_mean").alias("avg"),
-        F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("std"),
-        F.try_subtract(F.max(v), F.min(v)).alias("range"),
-        *_rank_quartiles(value),
-        *_exact_quartiles(value),
-    )
-    return out
-
-
-def assign_buckets(df: DataFrame, keys: list[str], value: str, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Add ``_b``, the value range of each row among ``buckets`` ranges of its group.
-
-    The ranges are cut at approximate quantiles of each group (a bounded
-    sketch), so the bucket grows with the value: every range of a group is
-    ordered before the next one.
-    """
-    qs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(value), qs, APPROX_ACCURACY).alias("_cuts"))
-    right = cuts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_cuts")
-    joined = df.join(right, _null_safe_on(df, right, keys, "_k_"), "inner")
-    return joined.select(
-        *df.columns, F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_b")
-    )
+def _value_range(value: str) -> Column:
+    """A whole number that never falls while ``value`` rises, with eight steps for each doubling."""
+    v = F.col(value).cast("double")
+    return (F.signum(v) * F.floor(8 * F.log2(F.abs(v) + 1))).cast("int")
 
 
-def profile_by_buckets(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The twelve profile statistics per group from rows that carry a value range ``_b``.
+def profile_by(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
+    """The twelve statistics of a host profile per group; ``weight`` tells how many readings a row stands for.
 
-    Each group is ranked inside its value ranges: small per-range totals give
-    every range's starting rank, group size and sum, and a window inside each
-    range finishes the cumulative counts, so a hot group is ranked by many
-    tasks. The deviation uses the group mean (two-pass form).
+    Rows are reduced to (group, value, count), and each group is ranked inside
+    ranges of its values: small totals per range give its starting rank and
+    the group's size and mean, and a window inside the range finishes the
+    cumulative counts. So many tasks share a hot group. All six quartiles are
+    read at exact ranks, hence are right even near 2^63, where a double cannot
+    hold a reading. The deviation is taken around the group's mean.
     """
-    counted = df.groupBy(*keys, "_b", value).agg(F.count(F.lit(1)).alias("_c"))
+    times = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = df.groupBy(*keys, _value_range(value).alias("_b"), value).agg(times.alias("_c"))
     totals = counted.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_t"), F.sum(F.col("_c") * F.col(value).cast("double")).alias("_s")
     )
@@ -253,20 +198,14 @@ def profile_by_buckets(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     placed = counted.join(starts, cond, "inner").select(*keys, value, "_c", "_b", "_before", "_n", "_mean")
     inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = placed.withColumn("_cum", F.col("_before") + F.sum("_c").over(inside))
-    return _profile_aggregate(ranked, keys, value)
-
-
-def _profile_aggregate(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    v = F.col(value)
-    dev = F.col(value).cast("double") - F.col("_mean")
-    m2 = F.sum(F.col("_c") * dev * dev)
-    n = F.first("_n")
-    return counts.groupBy(*keys).agg(
+    v, n = F.col(value), F.first("_n")
+    dev = v.cast("double") - F.col("_mean")
+    return ranked.groupBy(*keys).agg(
         n.alias("count"),
         F.max(v).alias("max"),
         F.min(v).alias("min"),
         F.first("_mean").alias("avg"),
-        F.when(n > 1, F.sqrt(m2 / (n - 1))).alias("std"),
+        F.when(n > 1, F.sqrt(F.sum(F.col("_c") * dev * dev) / (n - 1))).alias("std"),
         F.try_subtract(F.max(v), F.min(v)).alias("range"),
         *_rank_quartiles(value),
         *_exact_quartiles(value),

@@ -56,10 +56,12 @@ def quarantine_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price summary per 10-second batch, month, district and area band, sorted.
 
-    Each tick is summarised on its own (the tick is a grouping key), and rows
-    come out ordered by tick, then year_month, reg_cd and area.
+    Each tick is summarised on its own (the tick is a grouping key). The
+    summary, invalid deals and every batch's record count are written to a new
+    work folder.
     """
-    summary = deals.band_summary(valid_deals(spark, tables_dir), ["tick", *SUMMARY_KEYS])
+    root = fresh_dir(spark, "sales-by-band")
+    summary = run_sales_by_band(spark, tables_dir, f"{root}/summary", f"{root}/quarantine", f"{root}/batch-counts")
     return summary.orderBy("tick", "year_month", "reg_cd", "area")
 
 

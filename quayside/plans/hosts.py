@@ -13,12 +13,12 @@ from quayside.sources.messages import read_messages
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"]
 
 
-def classified_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hosts.classify_metrics(read_messages(spark, tables_dir, "metric_msgs"))
+def classified_metrics(spark: SparkSession, tables_dir: str, payload: bool = False) -> DataFrame:
+    return hosts.classify_metrics(read_messages(spark, tables_dir, "metric_msgs"), payload=payload)
 
 
-def classified_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hosts.classify_triggers(read_messages(spark, tables_dir, "trigger_msgs"))
+def classified_triggers(spark: SparkSession, tables_dir: str, payload: bool = False) -> DataFrame:
+    return hosts.classify_triggers(read_messages(spark, tables_dir, "trigger_msgs"), payload=payload)
 
 
 def parse_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def _quarantine(classified: DataFrame, spark: SparkSession, label: str) -> DataF
 
 def quarantine_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric records that cannot be parsed, written to their own folder and read back."""
-    return _quarantine(classified_metrics(spark, tables_dir), spark, "quarantine-metrics")
+    return _quarantine(classified_metrics(spark, tables_dir, payload=True), spark, "quarantine-metrics")
 
 
 def quarantine_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trigger records naming no readable host, written to their own folder and read back."""
-    return _quarantine(classified_triggers(spark, tables_dir), spark, "quarantine-triggers")
+    return _quarantine(classified_triggers(spark, tables_dir, payload=True), spark, "quarantine-triggers")
 
 
 def triggered_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,26 +67,16 @@ def triggered_lookback_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def host_profile(spark: SparkSession, tables_dir: str, spread_hot_groups: bool = False) -> DataFrame:
-    """Twelve statistics per (trigger tick, host) over the host's look-back window.
+def triggered_profile(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = hosts.LOOKBACK_SECONDS) -> DataFrame:
+    """Twelve statistics per (trigger tick, host) over the host's look-back window."""
+    counts = hosts.lookback_counts(readings, pairs, lookback_seconds)
+    return stats.profile_by(counts, ["trigger_tick", "host"], "cnt", "n").withColumnRenamed("trigger_tick", "tick")
 
-    Each (trigger tick, host) group is ranked by one window task, which is
-    bounded by one host's 1,200 seconds of readings. With
-    ``spread_hot_groups`` each host's readings are first cut into value
-    ranges at approximate quantiles and every group is ranked range by range
-    (same results, more shuffles), for feeds where one host's look-back
-    window outgrows a task.
-    """
-    readings = parse_metrics(spark, tables_dir)
-    pairs = distinct_triggers(spark, tables_dir)
-    keys = ["trigger_tick", "host"]
-    if spread_hot_groups:
-        bucketed = stats.assign_buckets(readings, ["host"], "cnt")
-        rows = hosts.lookback_rows(bucketed, pairs, extra=["_b"])
-        profile = stats.profile_by_buckets(rows, keys, "cnt")
-    else:
-        profile = stats.profile_by(hosts.lookback_rows(readings, pairs), keys, "cnt")
-    return profile.withColumnRenamed("trigger_tick", "tick")
+
+def host_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of every triggered host; the profiles and the invalid records are written to a new work folder."""
+    root = fresh_dir(spark, "host-profile")
+    return run_host_profile(spark, tables_dir, f"{root}/profiles", f"{root}/quarantine")
 
 
 def profile_json(profile: DataFrame) -> DataFrame:
@@ -215,17 +205,15 @@ def run_host_profile(
     Both feeds are parsed once (the parsed records are persisted for the two
     writes); copies count once and invalid records never stop the job.
     """
-    metrics = classified_metrics(spark, tables_dir).persist()
-    triggers = classified_triggers(spark, tables_dir).persist()
+    metrics = classified_metrics(spark, tables_dir, payload=True).persist()
+    triggers = classified_triggers(spark, tables_dir, payload=True).persist()
     try:
         rejected = metrics.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).unionByName(
             triggers.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         )
         write_quarantine(rejected, quarantine_dir)
         pairs = hosts.trigger_pairs(triggers.filter(F.col("reason").isNull()))
-        rows = hosts.lookback_rows(hosts.metric_readings(metrics), pairs)
-        profile = stats.profile_by(rows, ["trigger_tick", "host"], "cnt").withColumnRenamed("trigger_tick", "tick")
-        profile.write.mode("errorifexists").parquet(output_dir)
+        triggered_profile(hosts.metric_readings(metrics), pairs).write.mode("errorifexists").parquet(output_dir)
     finally:
         metrics.unpersist()
         triggers.unpersist()

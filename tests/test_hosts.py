@@ -144,19 +144,41 @@ def test_bucketed_ranks_match_single_window(spark):
     assert split["one"] == (1, 2.0**62, 2.0**62, 2.0**62)
 
 
-def test_spread_profile_matches_single_window(spark, small_dir):
-    from quayside.plans import hosts as plans
-
-    cols = ["tick", "host", "count", "max", "min", "range", "pa25", "pa50", "pa75"]
-    plain = {tuple(r) for r in plans.host_profile(spark, small_dir).select(*cols).collect()}
-    spread = {tuple(r) for r in plans.host_profile(spark, small_dir, spread_hot_groups=True).select(*cols).collect()}
-    assert plain == spread and plain
-    left = {(r.tick, r.host): r for r in plans.host_profile(spark, small_dir).collect()}
-    for r in plans.host_profile(spark, small_dir, spread_hot_groups=True).collect():
-        other = left[(r.tick, r.host)]
-        for key in ["avg", "std", "p25", "p50", "p75"]:
-            a, b = r[key], other[key]
-            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+def test_profile_of_counted_readings_matches_plain_statistics(spark):
+    import random
+    import statistics
+
+    rnd = random.Random(5)
+    rows = [("hot", rnd.choice([rnd.randint(-40, 40), rnd.randint(-5000, 9000)]), rnd.randint(1, 3)) for _ in range(2000)]
+    rows += [(None, 5, 1), (None, -9, 2), ("one", 2**62 + 1, 1)]
+    df = spark.createDataFrame(rows, "host string, cnt bigint, n bigint")
+    found = {r.host: r for r in stats.profile_by(df, ["host"], "cnt", "n").collect()}
+    assert set(found) == {"hot", None, "one"}
+    for host, row in found.items():
+        values = sorted(v for h, v, n in rows if h == host for _ in range(n))
+        size = len(values)
+        assert (row["count"], row.max, row.min, row.range) == (size, values[-1], values[0], values[-1] - values[0])
+        assert math.isclose(row.avg, statistics.fmean(values), rel_tol=1e-9)
+        assert row.std is None if size == 1 else math.isclose(row.std, statistics.stdev(values), rel_tol=1e-9)
+        for q, whole, between in [(0.25, row.pa25, row.p25), (0.5, row.pa50, row.p50), (0.75, row.pa75, row.p75)]:
+            assert whole == values[math.ceil(q * size) - 1]
+            k = int(q * (size - 1))
+            want = values[k] + (values[min(k + 1, size - 1)] - values[k]) * (q * (size - 1) - k)
+            assert math.isclose(between, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_number_hosts_keep_their_text(spark):
+    payloads = {
+        '{"message":1,"hosts":1.50}': "1.50",
+        '{"hosts" : 1e3, "message":1}': "1e3",
+        '{"hosts":-7}': "-7",
+        '{"inner":{"hosts":2},"hosts":3.0}': "3.0",
+        '{"hosts":"1.50"}': "1.50",
+        '{"hosts":null}': None,
+    }
+    rows = hosts.classify_triggers(messages(spark, [(0, text) for text in payloads])).collect()
+    assert {r.msg_value: r.host for r in rows} == payloads
+    assert all(r.reason is None for r in rows)
 
 
 def test_kafka_source_rows_map_onto_the_record_shape(spark):

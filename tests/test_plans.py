@@ -1,15 +1,29 @@
 """Plan shape: no Python evaluation, no Cartesian products, pruned and pushed scans."""
 
+import re
+
 import pytest
 
+from quayside.operators import deals as deal_operators
 from quayside.plans import deals, feeds, hosts, sockets, tags, text
 
+
+def profile(spark, tables_dir):
+    """What the host profile job computes, before it is written."""
+    return hosts.triggered_profile(hosts.parse_metrics(spark, tables_dir), hosts.distinct_triggers(spark, tables_dir))
+
+
+def sales(spark, tables_dir):
+    """What the sales job computes, before it is written."""
+    return deal_operators.band_summary(deals.valid_deals(spark, tables_dir), ["tick", *deals.SUMMARY_KEYS])
+
+
 JOBS = [
-    hosts.host_profile,
+    profile,
     hosts.host_window_counts,
     hosts.triggered_metrics,
     hosts.host_quartiles_approx,
-    deals.sales_by_band,
+    sales,
     feeds.topic_partition_counts,
     feeds.topic_batch_counts,
     text.tokenize_words,
@@ -26,5 +40,12 @@ def test_plan_stays_in_the_jvm(spark, small_dir, job):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = hosts.host_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "msg_key" not in plan and "ts_type" not in plan
+
+
+def test_copies_are_removed_without_shuffling_payloads(spark, small_dir):
+    plan = hosts.host_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert any("payload_hash" in line for line in dealt)
+    assert not any("msg_value" in line for line in dealt)
