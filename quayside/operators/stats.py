@@ -164,40 +164,26 @@ def quartiles_approx_by(
     return joined.groupBy(*keys).agg(F.first("n").alias("n"), *snapped)
 
 
-def _value_range(value: str) -> Column:
-    """A whole number that never falls while ``value`` rises, with eight steps for each doubling."""
-    v = F.col(value).cast("double")
-    return (F.signum(v) * F.floor(8 * F.log2(F.abs(v) + 1))).cast("int")
-
-
 def profile_by(df: DataFrame, keys: list[str], value: str, weight: str | None = None) -> DataFrame:
     """The twelve statistics of a host profile per group; ``weight`` tells how many readings a row stands for.
 
-    Rows are reduced to (group, value, count), and each group is ranked inside
-    ranges of its values: small totals per range give its starting rank and
-    the group's size and mean, and a window inside the range finishes the
-    cumulative counts. So many tasks share a hot group. All six quartiles are
+    Rows are reduced to (group, value, count), combined map-side, and one
+    spillable window per group ranks its distinct values. All six quartiles are
     read at exact ranks, hence are right even near 2^63, where a double cannot
     hold a reading. The deviation is taken around the group's mean.
     """
     times = F.sum(weight) if weight else F.count(F.lit(1))
-    counted = df.groupBy(*keys, _value_range(value).alias("_b"), value).agg(times.alias("_c"))
-    totals = counted.groupBy(*keys, "_b").agg(
-        F.sum("_c").alias("_t"), F.sum(F.col("_c") * F.col(value).cast("double")).alias("_s")
-    )
-    by_range = Window.partitionBy(*keys).orderBy("_b")
-    everything = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = totals.select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys],
-        F.col("_b").alias("_s_b"),
-        F.coalesce(F.sum("_t").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_t").over(everything).alias("_n"),
-        (F.sum("_s").over(everything) / F.sum("_t").over(everything)).alias("_mean"),
-    )
-    cond = _null_safe_on(counted, starts, keys, "_s_") & (counted["_b"] == starts["_s_b"])
-    placed = counted.join(starts, cond, "inner").select(*keys, value, "_c", "_b", "_before", "_n", "_mean")
-    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = placed.withColumn("_cum", F.col("_before") + F.sum("_c").over(inside))
+    counted = df.groupBy(*keys, value).agg(times.alias("_c"))
+    # Both frames share one partitioning and order, so one sort serves them.
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counted.withColumns(
+        {
+            "_n": F.sum("_c").over(whole),
+            "_cum": F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_sum": F.sum(F.col("_c") * F.col(value).cast("double")).over(whole),
+        }
+    ).withColumn("_mean", F.col("_sum") / F.col("_n"))
     v, n = F.col(value), F.first("_n")
     dev = v.cast("double") - F.col("_mean")
     return ranked.groupBy(*keys).agg(
