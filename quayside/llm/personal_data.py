@@ -13,8 +13,9 @@ Everything runs as column expressions, joins and aggregations in the JVM.
 Possessive quantifiers and the anchors before them keep every search linear in
 the text.
 
-Defined results: a null text counts as empty; an empty text has no spans; rows
-that share an id are searched as one (equal spans count once).
+Defined results: a null text counts as empty; an empty text has no spans. Rows
+may share an id or have none: spans belong to an id and a text, named by its
+``text_key``, and equal rows give the same spans once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.keys import text_key, text_row
+
 LOCAL = "[A-Za-z0-9._%+-]"
 # In the order in which spans that start together are listed. \G continues where the last match ended.
 KINDS = {
@@ -72,9 +75,11 @@ def _spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     empty = F.expr("array()").cast("array<struct<kind:string,value:string,gap:int,before:string,after:string>>")
     has = lambda kind: text.contains(HINTS[kind]) if kind in HINTS else text.rlike("[0-9]")
     found = F.concat(*(F.when(has(kind), _matches(text, pattern, kind)).otherwise(empty) for kind, pattern in patterns.items()))
-    rows = docs.select("id", F.posexplode(found).alias("place", "m")).select("id", "place", "m.*")
-    ends = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("id", "kind").orderBy("place"))
-    return rows.withColumn("end", ends).withColumn("start", F.col("end") - F.length("value")).drop("gap", "place")
+    # Lengths add up within one row, whatever other rows have its id.
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    rows = numbered.select("id", "row", F.posexplode(found).alias("place", "m")).select("id", "row", "place", "m.*")
+    ends = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("place"))
+    return rows.withColumn("end", ends).withColumn("start", F.col("end") - F.length("value")).drop("gap", "place", "row")
 
 
 def find_patterned(docs: DataFrame) -> DataFrame:
@@ -123,18 +128,18 @@ def discover(docs: DataFrame, seeds: DataFrame, rounds: int = 3, min_seeds: int
 
 
 def find_personal_data(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """All spans (``id_col``, kind, start, end, base); ``base`` tells the fixed formats from what their contexts led to."""
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    """All spans (``id_col``, text_key, kind, start, end, base); ``base`` tells the fixed formats from what their contexts led to."""
+    docs = docs.select(text_row(F.col(id_col), F.col(text_col)).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     base = find_patterned(docs).checkpoint()
     columns = ["id", "kind", "start", "end"]
     spans = base.select(*columns, F.lit(True).alias("base")).distinct().unionByName(discover(docs, base).select(*columns, F.lit(False).alias("base")))
-    return spans.withColumnRenamed("id", id_col)
+    return spans.select(F.col("id.id").alias(id_col), "id.text_key", *columns[1:], "base")
 
 
 def redact(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; of overlapping spans the first one is named."""
     columns = docs.columns
-    cuts = spans.groupBy(F.col(id_col).alias("span_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("cuts"))
+    cuts = spans.groupBy(F.col(id_col).alias("span_id"), F.col("text_key").alias("span_text")).agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("cuts"))
     text = F.col(text_col)
     # The reached position and the output so far; a span is written if it begins at or after the position.
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
@@ -145,5 +150,5 @@ def redact(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> Dat
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], F.array(kept, label)).alias("out"))
 
     done = F.aggregate("cuts", begin, cut, lambda s: F.concat(F.array_join(s["out"], ""), F.substr(text, (s["at"] + 1).cast("int"))))
-    joined = docs.join(cuts, F.col(id_col) == F.col("span_id"), "left")
+    joined = docs.join(cuts, F.col(id_col).eqNullSafe(F.col("span_id")) & (text_key(text) == F.col("span_text")), "left")
     return joined.withColumn(text_col, F.when(F.col("cuts").isNull(), text).otherwise(done)).select(*columns)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import chat, decontamination, language, mixing, neighbours, personal_data, ppm, quality, simhash, urls
+from quayside.llm.keys import text_key
 from quayside.sources.tables import read_table
 
 GOOD = 0.3  # quality score from which on a document is kept
@@ -64,15 +65,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     spans = personal_data.find_personal_data(docs, "doc_id", "text")
     place = F.array_position(F.array(*map(F.lit, personal_data.KINDS)), F.col("kind"))
-    listed = F.struct("start", place.alias("place"), "end", F.concat_ws(":", "kind", "start", "end").alias("span"))
-    joined = lambda which: F.array_join(F.transform(F.sort_array(F.collect_list(F.when(which, listed))), lambda s: s["span"]), ",")
-    found = spans.groupBy("doc_id").agg(
+    span = F.struct("start", place.alias("place"), "end", F.concat_ws(":", "kind", "start", "end").alias("span"))
+    in_order = lambda which: F.array_join(F.transform(F.sort_array(F.collect_list(F.when(which, span))), lambda s: s["span"]), ",")
+    found = spans.groupBy(F.col("doc_id").alias("span_id"), "text_key").agg(
         *(F.count_if(F.col("base") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in personal_data.KINDS),
-        joined(F.col("base")).alias("base_spans"), joined(F.lit(True)).alias("spans"),
+        in_order(F.col("base")).alias("base_spans"), in_order(F.lit(True)).alias("spans"),
     )
-    filled = docs.select("doc_id").join(found, "doc_id", "left").na.fill("").na.fill(0)
-    return filled.select(
-        "doc_id", *(f"n_{kind}" for kind in personal_data.KINDS), F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    own = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("row_text") == F.col("text_key"))
+    joined = docs.select("doc_id", text_key(F.col("text")).alias("row_text")).join(found, own, "left")
+    text = lambda column: F.coalesce(column, F.lit(""))
+    return joined.select(
+        "doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(text("base_spans"), 256).alias("base_sha256"), text("spans").alias("spans"),
     )
 
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from quayside.llm import chat, decontamination, language, mixing, neighbours, personal_data, ppm, quality, queries, simhash, urls
@@ -156,6 +157,23 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert redacted[8] == texts[8]
 
 
+def test_rows_that_share_an_id_keep_their_own_spans(spark, scratch):
+    # Made-up addresses: equal rows, other texts under the same id, and rows without an id.
+    mail, ip = "write to ann@example.org or bob@example.org", "from 10.0.0.1 on"
+    rows = [(1, mail), (1, mail), (1, ip), (1, "nothing"), (None, mail), (None, ip), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = personal_data.find_personal_data(docs, "doc_id", "text")
+    places = [("email", 9, 24), ("email", 28, 43), ("ip", 5, 13)]
+    assert sorted((r["doc_id"] or 0, r["kind"], r["start"], r["end"]) for r in spans.collect()) == [(i, *p) for i in (0, 1) for p in places]
+    clean = {mail: "write to <email> or <email>", ip: "from <ip> on"}
+    redacted = personal_data.redact(docs, spans, "doc_id", "text").collect()
+    assert sorted(map(str, redacted)) == sorted(str(Row(doc_id=i, text=clean.get(t, t))) for i, t in rows)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    listed = queries.personal_data_spans(spark, scratch).collect()
+    expected = {mail: (2, 0, "email:9:24,email:28:43"), ip: (0, 1, "ip:5:13")}
+    assert sorted((r["doc_id"] or 0, r["n_email"], r["n_ip"], r["spans"]) for r in listed) == sorted((i or 0, *expected.get(t, (0, 0, ""))) for i, t in rows)
+
+
 @pytest.mark.parametrize("copies", [0, 400])
 def test_nearest_match_brute_force(spark, copies):
     rng = np.random.default_rng(1)
