@@ -1,12 +1,12 @@
 """URL filter: host and path rules, and a character language-model ratio for URLs that no rule covers.
 
 URLs that rules allow and block teach two variable-order Markov models of
-their characters. A URL's difference of log probabilities, divided by its
+their characters, query and fragment included. A URL's difference of log probabilities, divided by its
 length, is compared with a threshold calibrated on rule-covered URLs that the
 models have not seen. Everything runs as column expressions and joins.
 
 Defined results: a URL that is null or has no ``://`` has an empty host and
-path; with no allowed or no blocked URL to learn from, URLs without a rule are
+path, and its characters are judged like any other's; with no allowed or no blocked URL to learn from, URLs without a rule are
 allowed; repeated rows get the same verdict each.
 """
 
@@ -37,6 +37,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, pattern, 1), UPPER, LOWER), F.regexp_extract(rest, pattern, 2)
 
 
+def whole_text(url: Column) -> Column:
+    """All of the URL, with A-Z lower-cased up to the end of the host, where case means nothing."""
+    opening = F.regexp_extract(url, "^[^/?#]*://[^/?#]*", 0)
+    return F.coalesce(F.concat(F.translate(opening, UPPER, LOWER), F.substr(url, F.length(opening) + 1)), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that covers the URL, as a struct of rule and verdict, else null."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -84,7 +90,7 @@ def judge_urls(pages: DataFrame, url_col: str, rules: Sequence[Rule], order: int
     """
     host, path = host_and_path(F.col(url_col))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path")
+    text = whole_text(F.col(url_col))
     texts = judged.select(text.alias("text"), F.col("found.verdict").alias("side")).distinct()
     # A fifth of the covered URLs calibrates the threshold and teaches nothing.
     texts = texts.withColumn("check", F.col("side").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(5)) == 0)).checkpoint()

@@ -114,6 +114,14 @@ def test_url_rules_and_models(spark):
     assert urls.judge_urls(spark.createDataFrame([], "url string"), "url", queries.URL_RULES).count() == 0
 
 
+def test_url_models_read_what_follows_the_path_and_urls_without_scheme(spark):
+    # Made-up addresses.
+    rows = [(f"https://{'a.org' if i % 2 else 'b.com'}/de/{i}?to={'library-books' if i % 2 else 'casino-bets'}{i}",) for i in range(200)]
+    bad, good = ["http://c.net/go?to=casino-bets.com", "c.net/casino-bets", "http://C.net/#casino-bets"], ["http://c.net/go?to=library-books.com", "c.net/library-books", "http://C.net/#library-books"]
+    got = urls.judge_urls(spark.createDataFrame(rows + [(u,) for u in bad + good], "url string"), "url", queries.URL_RULES)
+    assert {r["url"]: r["verdict"] for r in got.where("rule is null").collect()} == dict.fromkeys(bad, "block") | dict.fromkeys(good, "allow")
+
+
 FORMATS = {  # the formats as plain patterns
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
