@@ -1,24 +1,22 @@
 """Prediction by partial matching: code lengths of texts under a byte-context trie learned from a corpus.
 
-A text is a sequence of tokens: words, then one end mark. What follows a
-context is predicted from what followed the same bytes in the learned texts;
-if it did not occur there, it escapes to a shorter context. Paths of the trie
-that run on without branching are kept as one edge, which leaves three kinds
-of context:
-
-* the last CONTEXT words, at places chosen by their hash, predict the whole
-  passage up to the next such place. This is what makes repeated text cheap. A
-  learned text is not predicted from itself.
-* the start of a token predicts the whole token. The escape probability is the
-  Good-Turing estimate, from the tokens seen once.
+A text is a sequence of tokens: words, then one end mark. Three kinds of
+context predict them:
+
+* the CONTEXT words before a token, at every place, then ever fewer of them.
+  Each context blends its own counts with the prediction of the next shorter
+  one, which weighs as much as the context has different followers
+  (Witten-Bell escapes). A learned text is not predicted from itself.
+* without words before it, a token has its frequency in the corpus. The escape
+  probability is the Good-Turing estimate, from the tokens seen once.
 * inside a new token, the up to ``depth`` bytes before it, back to the token's
   start, predict each byte. Escapes follow method C, and bytes that the longer
   context has seen are excluded at the shorter one; the last resort is an even
   choice among the bytes never excluded.
 
-Corpus counts are tables: tokens, passages, and one table per order of the
-byte contexts, each context with its at most 256 next bytes. Frequent tokens
-are looked up in a broadcast table of a fixed largest size, all others joined.
+Corpus counts are tables, joined and never broadcast whole: tokens, one table
+per number of words before them, and one per order of the byte contexts, each
+context with its at most 256 next bytes.
 
 Defined results: a null text counts as empty; an empty text is its end mark
 alone; rows sharing an id are scored as parts of one document; an empty
@@ -31,18 +29,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from quayside.llm.text_batches import BYTE_VALUES, hash_runs, mixed, pieces, split_words, utf8_bytes
+from quayside.llm.text_batches import BYTE_VALUES, hash_runs, pieces, split_words, utf8_bytes
 
 END = "\n"  # white space, so no word can equal it
-CONTEXT = 6
-PASSAGE = 32  # words between the places that predict a passage, on average
-HOT_KEYS = 1 << 18
-HOT_WORD_BYTES = 64  # with HOT_KEYS, bounds a broadcast vocabulary to 16 MB of text
+CONTEXT = 3
+WORDS = [f"w{back}" for back in range(CONTEXT, -1, -1)]
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -59,18 +54,16 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _counted_tokens(docs: DataFrame) -> DataFrame:
-    """(word, n, n_all): occurrences in learned and in all texts. ``docs`` has text and learn."""
+    """(word, n): every token and its occurrences in learned texts. ``docs`` has text and held."""
 
     def count(batches):
         for batch in pieces(batches, "text"):
             coded, owner = _tokens(batch.column("text"))
-            learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-            codes, size = coded.indices.to_numpy(), len(coded.dictionary)
-            counts = (np.bincount(x, minlength=size) for x in (codes[learn[owner]], codes))
-            yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, counts)], ["word", "n", "n_all"])
+            learn = ~batch.column("held").to_numpy(zero_copy_only=False).astype(bool)
+            counts = np.bincount(coded.indices.to_numpy()[learn[owner]], minlength=len(coded.dictionary))
+            yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(counts)], ["word", "n"])
 
-    found = docs.select("text", "learn").mapInArrow(count, "word string, n long, n_all long")
-    return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all"))
+    return docs.select("text", "held").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _spelled(words: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,27 +157,14 @@ def _trie_costs(grams: DataFrame, depth: int) -> DataFrame:
     return level.select(F.col("key").alias("gram"), cost.alias("cost"))
 
 
-def _most_frequent(table: DataFrame, count: str) -> Column:
-    """A condition that holds for at most HOT_KEYS rows, those of the largest counts."""
-    step = F.floor(F.log2(count) * 8)
-    steps = table.where(F.col(count) > 0).groupBy(step.alias("step")).count().collect()  # at most 512 rows
-    total, least = 0, math.inf
-    for row in sorted(steps, key=lambda r: -r["step"]):
-        total += row["count"]
-        if total > HOT_KEYS:
-            break
-        least = row["step"]
-    return (F.col(count) > 0) & (step >= least) if steps and least < math.inf else F.lit(False)
-
-
 def _scored_tokens(vocabulary: DataFrame, depth: int) -> tuple[DataFrame, int]:
-    """(word, n_all, known, base, cost) of every token, with log10 probabilities, and the number of learned tokens."""
+    """(word, known, base, cost) of every token, with log10 probabilities, and the number of learned tokens."""
     n_train, kinds, once = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     once = max(1, once)
     base = F.log10((F.col("n") + 0.1) / (n_train + 0.1 * (kinds + 1)))
 
     def listed(words: DataFrame, cost: Column) -> DataFrame:
-        return words.select("word", "n_all", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), (cost / math.log(10)).alias("cost"))
+        return words.select("word", (F.col("n") > 0).cast("int").alias("known"), base.alias("base"), (cost / math.log(10)).alias("cost"))
 
     known, new = vocabulary.where("n > 0"), vocabulary.where("n = 0")
     spelled = _byte_contexts(new, depth).checkpoint()
@@ -196,91 +176,60 @@ def _scored_tokens(vocabulary: DataFrame, depth: int) -> tuple[DataFrame, int]:
     return listed(known, F.log(F.col("n") / (n_train + once))).unionByName(new), n_train
 
 
-def _passages(words: pa.DictionaryArray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where passages start, hashes of the contexts before them and of the passages. Every text starts one, without a context."""
-    data, offsets = utf8_bytes(words.dictionary)
-    hashes = hash_runs(BYTE_VALUES[data], offsets[:-1])[words.indices.to_numpy()]
-    context = np.zeros(len(hashes), np.uint64)
-    for back in range(1, CONTEXT + 1):
-        context[back:] = mixed(context[back:] * np.uint64(3) + hashes[:-back])
-    opens = np.ones(len(owner), bool)
-    opens[1:] = owner[1:] != owner[:-1]
-    inside = np.zeros(len(owner), bool)
-    inside[CONTEXT:] = owner[CONTEXT:] == owner[:-CONTEXT]
-    starts = np.flatnonzero(opens | (inside & (context % np.uint64(PASSAGE) == 0)))
-    context[opens] = 0
-    return starts, context[starts], hash_runs(hashes, starts)
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = utf8_bytes(words)
+    return hash_runs(BYTE_VALUES[data], offsets[:-1]).view(np.int64)
 
 
-def _passage_costs(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row per passage of every text: its context and hash, and sums over its tokens.
+def _places(docs: DataFrame) -> DataFrame:
+    """(id, held, w3, w2, w1, w0): one row per token, w0, with hashes of the words before it; 0 stands before a text."""
 
-    Only ``cost`` is needed by passage. The other sums are right by text: those
-    of frequent tokens stand in its first passage.
-    """
-    short = F.octet_length("word") <= HOT_WORD_BYTES
-    hot = scored.where(_most_frequent(scored.where(short), "n_all") & short).drop("n_all").toArrow().combine_chunks()
-    names = ("known", "base", "cost")
-    values = np.column_stack([hot[c].to_numpy() for c in names]) if len(hot) else np.zeros((0, 3))
-    shared = docs.sparkSession.sparkContext.broadcast((pa.array(hot["word"].to_pylist(), pa.string()), values))
-
-    def look_up(batches):
-        frequent, values = shared.value
+    def place(batches):
         for batch in pieces(batches, "text"):
             coded, owner = _tokens(batch.column("text"))
-            starts, context, passage = _passages(coded, owner)
-            n, size = len(starts), len(coded.dictionary)
-            codes = coded.indices.to_numpy()
-            number = np.repeat(np.arange(n), np.diff(starts, append=len(owner)))
-            at = pc.fill_null(pc.index_in(coded.dictionary, value_set=frequent), -1).to_numpy()[codes]
-            found = at >= 0
-            opening = number[np.searchsorted(owner, np.arange(batch.num_rows))][owner]
-            sums = [
-                np.bincount((number if name == "cost" else opening)[found], weights=column[at[found]], minlength=n) for name, column in zip(names, values.T)
-            ]
-            tokens = np.bincount(opening, minlength=n)
-            rest, times = np.unique(number[~found] * size + codes[~found], return_counts=True)
-            # One row per other word of a passage, the first of which carries what is known of the passage.
-            # A passage without any has one row, under a key that no word has.
-            bare = np.setdiff1d(np.arange(n), rest // size)
-            rows = np.append(rest // size, bare)
-            first = np.append(np.diff(rest // size, prepend=-1) > 0, np.ones(len(bare), bool))
-            text = pa.array(owner[starts][rows])
-            words = pa.concat_arrays([coded.dictionary.take(pa.array(rest % size)), pa.array([f"\n{i}" for i in bare], pa.string())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(text), batch.column("held").take(text), pa.array(starts[rows]), words,
-                 pa.array(np.append(times, np.zeros(len(bare), np.int64))), pa.array(np.where(first, tokens[rows], 0)),
-                 *(pa.array(x.view(np.int64)[rows], mask=~first) for x in (context, passage)), *(pa.array(np.where(first, x[rows], 0.0)) for x in sums)],
-                schema.names,
-            )
+            hashes = _hashes(coded.dictionary)[coded.indices.to_numpy()]
+            words = [hashes]
+            for back in range(1, CONTEXT + 1):
+                before = np.zeros(len(hashes), np.int64)
+                before[back:] = np.where(owner[back:] == owner[:-back], hashes[:-back], 0)
+                words.insert(0, before)
+            rows = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("held").take(rows), *map(pa.array, words)], schema.names)
 
-    longs = ("place", "times", "tokens", "context", "passage")
-    schema = StructType([
-        StructField("id", docs.schema["id"].dataType), StructField("held", BooleanType()), StructField("place", LongType()), StructField("word", StringType()),
-        *(StructField(c, LongType()) for c in longs[1:]), *(StructField(f"{c}_part", DoubleType()) for c in names),
-    ])
-    rows = docs.select("id", "held", "text").mapInArrow(look_up, schema).join(scored.drop("n_all"), "word", "left")
-    return rows.groupBy("id", "held", "place").agg(
-        *(F.max(c).alias(c) for c in ("context", "passage")), F.sum("tokens").alias("tokens"),
-        *(F.sum(F.col(f"{c}_part") + F.coalesce(F.col("times") * F.col(c), F.lit(0.0))).alias(c) for c in names),
-    )
+    schema = StructType([docs.schema["id"], StructField("held", BooleanType()), *(StructField(w, LongType()) for w in WORDS)])
+    return docs.select("id", "held", "text").mapInArrow(place, schema)
+
+
+def _word_costs(places: DataFrame, scored: DataFrame) -> DataFrame:
+    """(w3, w2, w1, w0, known, base, held_cost, learned_cost): log10 probabilities of w0 after the words before it.
+
+    ``held_cost`` is for held-out texts, ``learned_cost`` for a learned text,
+    which does not count itself.
+    """
+
+    def coded(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column("word"))), *batch.columns[1:]], ["w0", *batch.schema.names[1:]])
+
+    below = scored.mapInArrow(coded, "w0 long, known int, base double, cost double")
+    below = below.select("w0", "known", "base", F.col("cost").alias("held_cost"), F.col("cost").alias("learned_cost"))
+    counts = places.groupBy(*WORDS).agg(F.count_if(~F.col("held")).alias("n")).checkpoint()
+    for start in reversed(range(CONTEXT)):
+        context = WORDS[start:-1]
+        level = counts.groupBy(*context, "w0").agg(F.sum("n").alias("n"))
+        followers = level.groupBy(*context).agg(F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
+        level = level.join(followers, context).join(below, WORDS[start + 1 :])
 
+        def cost(lower: str, own: int) -> Column:
+            n, total = F.greatest(F.lit(0), F.col("n") - own), F.col("total") - own
+            kinds = F.col("kinds") - F.when(F.col("n") == 1, own).otherwise(0)
+            blended = F.log10((n + kinds * F.pow(F.lit(10.0), F.col(lower))) / (total + kinds))
+            # Apart, since the probability of a long new word is too small for a double.
+            return F.when(total <= 0, F.col(lower)).when(n > 0, blended).otherwise(F.log10(kinds / (total + kinds)) + F.col(lower))
 
-def _repeated(passages: DataFrame) -> DataFrame:
-    """(context, passage, held, edge, escape) where a learned text has the context: log10 probabilities of the passage, if seen, and of any other."""
-    pairs = passages.where("context != 0").groupBy("context", "passage").agg(F.count_if(~F.col("held")).alias("n"), F.count("*").alias("rows"))
-    # Held-out and learned texts, as far as the passage occurs in them.
-    sides = F.filter(F.array(F.lit(True), F.lit(False)), lambda held: F.when(held, F.col("n") < F.col("rows")).otherwise(F.col("n") > 0))
-    contexts = pairs.groupBy("context").agg(F.sum("n").alias("all"), F.count_if(F.col("n") > 0).alias("kinds"), F.sum("rows").alias("uses"))
-    both = pairs.join(contexts.where("uses > 1"), "context").withColumn("held", F.explode(sides))
-    # A learned text does not count itself.
-    own = F.when(F.col("held"), 0).otherwise(1)
-    left = both.select(
-        "context", "passage", "held", (F.col("n") - own).alias("n"), (F.col("all") - own).alias("all"),
-        (F.col("kinds") - F.when(F.col("n") == 1, own).otherwise(0)).alias("kinds"),
-    ).where("all > 0")
-    part = lambda count: F.when(F.col(count) > 0, F.log10(F.col(count) / (F.col("all") + F.col("kinds"))))
-    return left.select("context", "passage", "held", part("n").alias("edge"), part("kinds").alias("escape"))
+        below = level.select(*WORDS[start:], "known", "base", cost("held_cost", 0).alias("held_cost"), cost("learned_cost", 1).alias("learned_cost"))
+    return below
 
 
 def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column, depth: int = 4) -> DataFrame:
@@ -294,12 +243,12 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column, d
     if not 0 <= depth <= 6:
         raise ValueError("depth must be from 0 to 6: a context and its byte are packed into 63 bits")
     held = F.coalesce(held_out, F.lit(False))
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), held.alias("held"), (~held).alias("learn"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), held.alias("held"))
     vocabulary = _counted_tokens(docs).checkpoint()
     scored, n_train = _scored_tokens(vocabulary, depth)
-    passages = _passage_costs(docs, scored).checkpoint()
-    total = passages.join(_repeated(passages), ["context", "passage", "held"], "left").withColumn("cost", F.coalesce("edge", F.col("escape") + F.col("cost"), "cost"))
-    return total.groupBy("id").agg(
-        F.max("held").alias("held_out"), F.sum("tokens").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("cost").alias("score"),
+    places = _places(docs)
+    cost = F.when(F.col("held"), F.col("held_cost")).otherwise(F.col("learned_cost"))
+    return places.join(_word_costs(places, scored), WORDS).groupBy("id").agg(
+        F.max("held").alias("held_out"), F.count("*").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"),
+        F.lit(n_train).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum(cost).alias("score"),
     ).withColumnRenamed("id", id_col)

@@ -53,6 +53,14 @@ def test_code_lengths_match_a_token_count_and_favour_repeats(spark):
     assert got[31]["score"] > 0.6 * got[31]["base_score"] and got[30]["score"] < 0.9 * got[30]["base_score"]
 
 
+def test_every_repeated_passage_is_recognised(spark):
+    learned = [made_up_words(i, 300) for i in range(30)]
+    passages = [" ".join(words[100:150]) for words in learned]
+    docs = documents(spark, [" ".join(words) for words in learned] + passages)
+    got = ppm.score_texts(docs, "doc_id", "text", F.col("doc_id") >= 30).where("held_out").collect()
+    assert len(got) == 30 and all(r["score"] > 0.5 * r["base_score"] for r in got)
+
+
 def test_byte_costs_are_a_probability_distribution(spark):
     """After any context, the probabilities of all 256 bytes sum to one."""
     depth = 2
