@@ -2,6 +2,7 @@
 
 Each stage works on what the one before it has kept, written as Parquet below
 the cluster's shared work folder. A stopped run can be repeated from the start.
+Documents may share a ``doc_id`` or have none; each is judged by its own text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import personal_data, quality, queries, simhash
 from quayside.llm.decontamination import find_passages
+from quayside.llm.keys import text_row, whole_row
 from quayside.session import fresh_dir
 from quayside.sources.tables import read_table
 
@@ -24,14 +26,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=3)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    keyed = docs.withColumn("row_key", whole_row(docs, "doc_id"))
+    groups = simhash.near_duplicates(keyed, "row_key", "text", shingle_words=3)
+    first = keyed.join(groups.where("component_id = row_key").select("row_key"), "row_key", "left_semi")
+    return first.dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, tables_dir, "benchmark"), "doc_id", "text", "item_id", "text")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("row_key", text_row(F.col("doc_id"), F.col("text")))
+    found = find_passages(keyed, read_table(spark, tables_dir, "benchmark"), "row_key", "text", "item_id", "text")
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ leaves the scan.
 Defined results: null texts count as empty; items of fewer than three words
 cannot be told from ordinary text and match nothing; repeated rows and items
 give the same match once; an item found at several places gives one row each.
+Documents may share an id or have none.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from quayside.llm.keys import text_row
 from quayside.llm.text_batches import BYTE_VALUES, hash_runs, mixed, pieces, utf8_bytes
 
 SHARE = 0.2  # edits per word of an item
@@ -206,7 +208,7 @@ def _edits(items: list[np.ndarray], texts: list[np.ndarray], anywhere: bool) ->
 
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
     """(``id_col``, ``item_col``, word_start, word_end, edits) of every passage within SHARE edits per word of an item."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(text_row(F.col(id_col), F.col(text_col)).alias("id"), F.col(text_col).cast("string").alias("text"))
     items = _prepared(items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))).checkpoint()
     lengths = items.groupBy("size_class").agg(F.max(F.size("words")).alias("longest"), F.min(F.size("words")).alias("shortest")).collect()
     # Three-word runs that must be left of the shortest item in each class after the allowed edits.
@@ -238,4 +240,4 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
     found = pairs.mapInArrow(verify, StructType([
         docs.schema["id"], items.schema["item"], *(StructField(c, LongType()) for c in ("word_start", "word_end", "edits")),
     ]))
-    return found.distinct().withColumnsRenamed({"id": id_col, "item": item_col})
+    return found.withColumn("id", F.col("id.id")).distinct().withColumnsRenamed({"id": id_col, "item": item_col})
