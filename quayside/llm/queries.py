@@ -13,7 +13,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import chat, decontamination, language, mixing, neighbours, personal_data, ppm, quality, simhash, urls
+from quayside.llm import (
+    chat,
+    decontamination,
+    exact_copies,
+    hard_negatives,
+    language,
+    mixing,
+    neighbours,
+    personal_data,
+    ppm,
+    quality,
+    simhash,
+    token_alignment,
+    urls,
+)
 from quayside.llm.keys import text_key
 from quayside.sources.tables import read_table
 
@@ -137,3 +151,23 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     kind = messages.schema["conv_id"].dataType.simpleString()
     return formatted.drop("n_turns", "token_ids").mapInArrow(read_back, f"conv_id {kind}, {columns}")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups and the strength of the links."""
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), "text", [F.col("doc_id")])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of the documents of equal text stays: the longest as written."""
+    docs = read_table(spark, tables_dir, "documents")
+    longest_first = -F.length(F.coalesce("text", F.lit("")))
+    return exact_copies.exact_duplicates(docs, "doc_id", "text", longest_first).withColumnRenamed("id", "doc_id")
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth embedding."""
+    return hard_negatives.mine_hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
