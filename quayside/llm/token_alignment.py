@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from quayside.session import fresh_dir
 
 # How byte-level BPE cuts a text into words: contractions, letters, numbers, other signs, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO = 1 << 17  # aligned words that a task remembers
+PIECE_BYTES = 4 << 20  # of text aligned at once
 SMALL_TABLE = 1 << 20  # link counts that may be broadcast: 16 bytes each
 
 
@@ -49,7 +49,7 @@ def byte_level_tokens(definition: str) -> dict[bytes, int]:
 
 @cache
 def _tokenizers(definition: str, model: bytes):
-    """Both encoders (texts to lists of ids), and the bytes of every id."""
+    """For each tokenizer: the encoder of words to lists of ids, the bytes of every id, and their lengths."""
     import sentencepiece
     import tiktoken
 
@@ -59,42 +59,59 @@ def _tokenizers(definition: str, model: bytes):
     names = [second.id_to_piece(i) for i in range(second.vocab_size())]
     if any("▁" in name.lstrip("▁") for name in names):
         raise ValueError("the second tokenizer has tokens that run over the start of a word")
-    second_bytes = [bytes([int(n[3:5], 16)]) if second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-    encode_first = lambda words: [first.encode_ordinary(" " + w) for w in words]
-    return encode_first, lambda words: second.encode(words, num_threads=1), {i: token for token, i in ranks.items()}, second_bytes
-
-
-def align(first: list[int], second: list[int], first_ends: list[int], second_ends: list[int]) -> list[tuple[list[int], list[int], list[tuple[int, int]]]]:
-    """Groups of both id lists between common ends, with the links of each group."""
-    place_first, place_second = ({end: i for i, end in enumerate(ends, 1)} for ends in (first_ends, second_ends))
-    groups, a, b = [], 0, 0
-    for end in sorted(place_first.keys() & place_second.keys()):
-        next_a, next_b = place_first[end], place_second[end]
-        i, j, links = a, b, [(first[a], second[b])]
-        while i + 1 < next_a or j + 1 < next_b:  # the token that ends first gives way to its successor
-            if first_ends[i] < second_ends[j]:
-                i += 1
-            else:
-                j += 1
-            links.append((first[i], second[j]))
-        groups.append((first[a:next_a], second[b:next_b], links))
-        a, b = next_a, next_b
-    return groups
-
-
-def _aligned_words(words: list[str], tokenizers) -> list[tuple]:
-    """(tokens of the first, of the second, groups, groups as text, link codes) of words that follow a space; None if not given back."""
-    encode_first, encode_second, first_bytes, second_bytes = tokenizers
-    out = []
-    for word, first, second in zip(words, encode_first(words), encode_second(words)):
-        if b"".join([second_bytes[i] for i in second]) != b" " + word.encode():
-            out.append(None)
-            continue
-        ends = [list(accumulate([len(table[i]) for i in ids])) for table, ids in ((first_bytes, first), (second_bytes, second))]
-        groups = align(first, second, *ends)
-        text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b, _ in groups])
-        out.append((len(first), len(second), len(groups), text, [a << 32 | b for _, _, links in groups for a, b in links]))
-    return out
+    of_first = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        of_first[i] = token
+    of_second = [bytes([int(n[3:5], 16)]) if second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+    encode = lambda words: list(map(first.encode_ordinary, words)), lambda words: second.encode([w[1:] for w in words], num_threads=1)
+    return [(f, table, np.array(list(map(len, table)))) for f, table in zip(encode, (of_first, of_second))]
+
+
+@cache
+def _labels(count: int) -> pa.Array:
+    """Every id as text with each of the signs that can follow it."""
+    return pa.array([f"{i}{sign}" for i in range(count) for sign in ",|;"])
+
+
+def common_ends(first_ends: np.ndarray, second_ends: np.ndarray) -> list[np.ndarray]:
+    """How many tokens of each list end at or before each byte where tokens of both end."""
+    places = [dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (first_ends, second_ends)]
+    shared = sorted(places[0].keys() & places[1].keys())
+    return [np.fromiter(map(place.__getitem__, shared), np.int64, len(shared)) for place in places]
+
+
+def _aligned(words: pa.Array, tokenizers) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """For each word: tokens of both kinds, groups and links in numbers, and the groups as text; all links; which words are not given back."""
+    names = words.to_pylist()
+    ids = [encode(names) for encode, _, _ in tokenizers]
+    lost = np.zeros(len(names), bool)
+    for own, (_, table, _) in zip(ids, tokenizers):
+        if b"".join([table[i] for i in chain.from_iterable(own)]) != "".join(names).encode():
+            lost |= [b"".join([table[i] for i in tokens]) != name.encode() for tokens, name in zip(own, names)]
+    if lost.any():
+        ids = [[[] if gone else tokens for tokens, gone in zip(own, lost)] for own in ids]
+    counts = [np.fromiter(map(len, own), np.int64, len(own)) for own in ids]
+    a, b = (np.fromiter(chain.from_iterable(own), np.int64, n.sum()) for own, n in zip(ids, counts))
+    ends = [np.cumsum(sizes[own]) for own, (_, _, sizes) in zip((a, b), tokenizers)]
+    cuts = common_ends(*ends)
+    # Each byte where a token of either kind ends closes one link.
+    links = np.zeros(ends[0].max(initial=0) + 1, bool)
+    links[ends[0]] = links[ends[1]] = True
+    links = np.flatnonzero(links)
+    pairs = a[np.searchsorted(ends[0], links)] << 32 | b[np.searchsorted(ends[1], links)]
+    word_ends = np.append(0, ends[0])[np.cumsum(counts[0])]
+    in_words = lambda own: np.diff(np.searchsorted(own, word_ends, side="right"), prepend=0)
+    sizes = np.stack([*counts, in_words(ends[0][cuts[0] - 1]), in_words(links)], axis=1)
+    # As text, the first tokens of a group go before the second ones.
+    signs = [np.zeros(len(own), np.int64) for own in (a, b)]
+    signs[0][cuts[0] - 1], signs[1][cuts[1] - 1] = 1, 2
+    group = [np.searchsorted(cut, np.arange(len(own)), side="right") for cut, own in zip(cuts, (a, b))]
+    label = np.zeros(len(a) + len(b), np.int64)
+    label[np.arange(len(a)) + np.append(0, cuts[1])[group[0]]] = 3 * a + signs[0]
+    label[np.arange(len(b)) + cuts[0][group[1]]] = 3 * b + signs[1]
+    text, starts = utf8_bytes(_labels(max(len(table) for _, table, _ in tokenizers)).take(pa.array(label)))
+    starts = starts[np.append(0, np.cumsum(counts[0] + counts[1]))].astype(np.int32)
+    return sizes, pa.StringArray.from_buffers(len(names), pa.py_buffer(starts), pa.py_buffer(text)), pairs, lost
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -113,6 +130,31 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, ends[1:])
 
 
+def _aligned_texts(texts: pa.Array, tokenizers) -> list[pa.Array]:
+    """For each text: tokens of both kinds, groups and links in numbers, the groups as text, distinct links and how often each occurs."""
+    words, ends = _words(texts)
+    coded = words.dictionary_encode()
+    sizes, groups, pairs, lost = _aligned(coded.dictionary, tokenizers)
+    code, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    if lost.any():  # a text with a word that is not given back has no tokens at all
+        sound = ~np.isin(owner, owner[lost[code]])
+        code, owner = code[sound], owner[sound]
+        ends = np.searchsorted(owner, np.arange(len(ends)), side="right")
+    columns = [pa.array(sum_by_row(sizes[code, i], ends)) for i in range(4)]
+    groups = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), groups.take(pa.array(code)))
+    columns.append(pc.ascii_rtrim(pc.binary_join(groups, ""), ";"))
+    # Equal links of a text become one with a count.
+    pairs, pair = np.unique(pairs, return_inverse=True)
+    kinds, width = max(1, len(pairs)), sizes[code, 3]
+    begin = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[code] - (np.cumsum(width) - width)
+    each = np.repeat(owner * kinds, width) + pair[np.repeat(begin, width) + np.arange(width.sum())]
+    each.sort()
+    first = np.flatnonzero(np.diff(each, prepend=-1))
+    cuts = pa.array(np.searchsorted(each[first], np.arange(len(ends) + 1) * kinds).astype(np.int32))
+    times = np.diff(first, append=len(each)).astype(np.int32)
+    return columns + [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (pairs[each[first] % kinds], times)]
+
+
 def align_tokens(docs: DataFrame, text_col: str, keep: list[Column], first_file: str | None = None, second_file: str | None = None) -> DataFrame:
     """The columns ``keep`` and, for every text: n_a, n_b, n_groups, n_links, groups, links, times.
 
@@ -130,35 +172,9 @@ def align_tokens(docs: DataFrame, text_col: str, keep: list[Column], first_file:
     counts = ["n_a", "n_b", "n_groups", "n_links"]
 
     def encode(batches):
-        tokenizers, memo = _tokenizers(*shared.value), {}
-        for piece in pieces(batches, "text"):
-            words, ends = _words(piece.column("text"))
-            coded = words.dictionary_encode()
-            names, code = [w[1:] for w in coded.dictionary.to_pylist()], coded.indices.to_numpy()
-            if len(memo) > MEMO:
-                memo.clear()
-            new = [n for n in names if n not in memo]
-            memo.update(zip(new, _aligned_words(new, tokenizers)))
-            aligned = [memo[n] for n in names]
-            # A text with a word that is not given back has no tokens at all.
-            lost = np.array([x is None for x in aligned], bool)
-            owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-            sound = ~np.isin(owner, owner[lost[code]])
-            code, owner = code[sound], owner[sound]
-            ends = np.searchsorted(owner, np.arange(len(ends)), side="right")
-            aligned = [x or (0, 0, 0, "", []) for x in aligned]
-            sizes = np.array([(*x[:3], len(x[4])) for x in aligned], np.int64).reshape(-1, 4)
-            columns = [pa.array(sum_by_row(sizes[code, i], ends)) for i in range(4)]
-            groups = pa.array([x[3] for x in aligned], pa.string()).take(pa.array(code))
-            columns.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), groups), ";"))
-            # Links of all words of each text: equal pairs become one with a count.
-            pairs, pair = np.unique(np.array([link for x in aligned for link in x[4]], np.int64), return_inverse=True)
-            width = sizes[code, 3]
-            begin = (np.cumsum(sizes[:, 3]) - sizes[:, 3])[code] - (np.cumsum(width) - width)
-            each = pair[np.repeat(begin, width) + np.arange(width.sum())]
-            found, times = np.unique(np.repeat(owner, width) * max(1, len(pairs)) + each, return_counts=True)
-            cuts = pa.array(np.searchsorted(found, np.arange(len(ends) + 1) * max(1, len(pairs))).astype(np.int32))
-            columns += [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (pairs[found % max(1, len(pairs))], times.astype(np.int32))]
+        tokenizers = _tokenizers(*shared.value)
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            columns = _aligned_texts(piece.column("text"), tokenizers)
             yield pa.RecordBatch.from_arrays([piece.column("keep"), *columns], ["keep", *counts, "groups", "links", "times"])
 
     schema = StructType([
