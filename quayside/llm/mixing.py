@@ -129,6 +129,7 @@ def mix_sources(
     last = F.when(spot(F.col("row_id"), F.col("whole")) <= F.col("cut"), 1).otherwise(0)
     blocks = F.when(F.col("whole") + last > 0, F.sequence(F.lit(0).cast("long"), F.col("whole") + last - 1))
     dealt = dealt.withColumn("mix_block", F.explode(blocks))
-    place = F.col("mix_block") + spot(F.col("row_id"), F.col("mix_block"))
-    return dealt.select("row.*", "mix_block", (place / F.greatest("repeats", F.col("whole") + last)).alias("mix_position"))
-
+    # The cut block is spread over the part of the mix that its source has left.
+    share = F.when(F.col("mix_block") == F.col("whole"), (F.col("repeats") - F.col("whole")) / F.greatest("cut", F.lit(1e-12))).otherwise(1.0)
+    place = F.col("mix_block") + spot(F.col("row_id"), F.col("mix_block")) * share
+    return dealt.select("row.*", "mix_block", (place / F.greatest("repeats", "whole")).alias("mix_position"))

@@ -85,6 +85,20 @@ def test_mix_meets_repetition_limit_and_deals_whole_blocks(spark):
     assert early == pytest.approx(0.5, abs=0.06)
 
 
+def test_every_tenth_of_the_mix_holds_the_sources_in_their_shares(spark):
+    sizes = {"a": 16000, "b": 6000, "c": 3000}
+    docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "id long, source string")
+    mix = mixing.mix_sources(docs, "source", "id", F.lit(1), max_repeats=1.6)
+    dealt = {r["source"]: r["n"] for r in mix.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert dealt["c"] / 3000 == pytest.approx(1.6, abs=0.01) and dealt["b"] / 6000 == pytest.approx(1.3, abs=0.1)
+    assert mix.where("mix_position < 0 or mix_position > 1").count() == 0
+    tenths = mix.groupBy("source", F.least(F.floor(F.col("mix_position") * 10), F.lit(9)).alias("tenth")).agg(F.count("*").alias("n")).collect()
+    assert len(tenths) == 30
+    for row in tenths:
+        even = dealt[row["source"]] / 10
+        assert abs(row["n"] - even) < 5 * math.sqrt(even)
+
+
 def test_exponent_meets_target_entropy(spark):
     shares = spark.createDataFrame([(t,) for t in (800, 100, 50, 50)], "tokens long")
     exponent = mixing.bisect_exponent(shares, target_entropy=1.2)
