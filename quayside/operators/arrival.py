@@ -9,31 +9,29 @@ from pyspark.sql import functions as F
 BLOCK_OFFSETS = 100_000
 
 
-def lateness(records: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
-    """Per record, how much earlier it arrived than the latest earlier offset of its partition.
+def delivered(records: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
+    """``records`` with ``delivered_ts``: the latest ``arrival_ts`` of its partition up to and including each record's offset.
 
-    The running maximum of ``arrival_ts`` over offsets is computed in two
-    levels so no partition, however hot, is ordered in one task: each block
-    of ``block`` offsets gets its maximum, a window over the (few) blocks
-    gives the maximum before each block, and a window inside each block
-    finishes the job. ``late_seconds`` is 0 for a record that is not late.
+    The running maximum over offsets is computed in two levels so no
+    partition, however hot, is ordered in one task: each block of ``block``
+    offsets gets its maximum, a window over the (few) blocks gives the maximum
+    before each block, and a window inside each block finishes the job.
     """
+    names = records.columns
     keyed = records.withColumn("_b", F.floor(F.col("kafka_offset") / block))
     part = ["topic", "kafka_partition"]
     blocks = keyed.groupBy(*part, "_b").agg(F.max("arrival_ts").alias("_bmax"))
     before = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_b", F.max("_bmax").over(before).alias("_prior"))
-    inside = Window.partitionBy(*part, "_b").orderBy("kafka_offset").rowsBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(blocks, [*part, "_b"], "left").withColumn(
-        "_prev", F.greatest(F.col("_prior"), F.max("arrival_ts").over(inside))
-    )
-    late = F.greatest(
-        F.lit(0.0),
-        (F.unix_micros("_prev") - F.unix_micros("arrival_ts")).cast("double") / 1e6,
-    )
-    return joined.select(
-        *part, "kafka_offset", "arrival_ts", "ts_type", F.coalesce(late, F.lit(0.0)).alias("late_seconds")
-    )
+    inside = Window.partitionBy(*part, "_b").orderBy("kafka_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.greatest("_prior", F.max("arrival_ts").over(inside))
+    return keyed.join(blocks, [*part, "_b"], "left").withColumn("delivered_ts", latest).select(*names, "delivered_ts")
+
+
+def lateness(records: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
+    """Per record, how much earlier it arrived than the latest earlier offset of its partition; 0 if it is not late."""
+    late = (F.unix_micros("delivered_ts") - F.unix_micros("arrival_ts")).cast("double") / 1e6
+    return delivered(records, block).select("topic", "kafka_partition", "kafka_offset", "arrival_ts", "ts_type", late.alias("late_seconds"))
 
 
 def lateness_summary(records: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:

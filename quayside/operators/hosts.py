@@ -100,10 +100,11 @@ def classify_metrics(records: DataFrame, seconds: int = TICK_SECONDS, payload: b
     Replayed copies are dropped after parsing (see ``drop_copies``). Jobs that
     quarantine nothing leave the ``payload`` out of that shuffle.
     """
-    return drop_copies(_parse_metrics(records, seconds, payload), METRIC_REASONS)
+    return drop_copies(read_metrics(records, seconds, payload), METRIC_REASONS)
 
 
-def _parse_metrics(records: DataFrame, seconds: int, payload: bool) -> DataFrame:
+def read_metrics(records: DataFrame, seconds: int = TICK_SECONDS, payload: bool = False) -> DataFrame:
+    """Metric records parsed one by one, copies included; ``reason_code`` is 0 for valid ones. Also serves streams."""
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), METRIC_PAYLOAD)
     parsed = parsed.withColumns(
@@ -177,10 +178,11 @@ def classify_triggers(records: DataFrame, seconds: int = TICK_SECONDS, payload:
     payload is a JSON object with a ``hosts`` key holding a string, a number
     or null. ``payload`` is as in :func:`classify_metrics`.
     """
-    return drop_copies(_parse_triggers(records, seconds, payload), TRIGGER_REASONS)
+    return drop_copies(read_triggers(records, seconds, payload), TRIGGER_REASONS)
 
 
-def _parse_triggers(records: DataFrame, seconds: int, payload: bool) -> DataFrame:
+def read_triggers(records: DataFrame, seconds: int = TICK_SECONDS, payload: bool = False) -> DataFrame:
+    """Trigger records parsed one by one, copies included; ``reason_code`` is 0 for valid ones. Also serves streams."""
     parsed = records.withColumn("_obj", json_object(F.col("msg_value")))
     fields = typed_fields(F.col("_obj"), TRIGGER_PAYLOAD)
     parsed = parsed.withColumns(
@@ -223,7 +225,7 @@ def same_tick_readings(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     return readings.join(right, cond, "left_semi")
 
 
-def _in_lookback(readings: DataFrame, pairs: DataFrame, lookback_seconds: int) -> DataFrame:
+def within_lookback(readings: DataFrame, pairs: DataFrame, lookback_seconds: int) -> DataFrame:
     """``readings`` with the ``trigger_tick`` of each distinct trigger pair whose look-back window holds them.
 
     For a pair (T, host) the window holds that host's readings with tick t in
@@ -251,7 +253,7 @@ def _in_lookback(readings: DataFrame, pairs: DataFrame, lookback_seconds: int) -
 
 def lookback_rows(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """Every reading each distinct trigger pair selects from its look-back window."""
-    return _in_lookback(readings, pairs, lookback_seconds).select(
+    return within_lookback(readings, pairs, lookback_seconds).select(
         "trigger_tick", "host", "kafka_partition", "kafka_offset", "pos", F.col("tick").alias("reading_tick"), "cnt"
     )
 
@@ -263,4 +265,4 @@ def lookback_counts(readings: DataFrame, pairs: DataFrame, lookback_seconds: int
     its rows to every trigger in reach.
     """
     counted = readings.groupBy("host", "tick", "cnt").agg(F.count(F.lit(1)).alias("n"))
-    return _in_lookback(counted, pairs, lookback_seconds).select("trigger_tick", "host", "cnt", "n")
+    return within_lookback(counted, pairs, lookback_seconds).select("trigger_tick", "host", "cnt", "n")

@@ -31,6 +31,11 @@ def reason_code(reason: Column, reasons: list[str]) -> Column:
     )
 
 
+def reason_name(code: Column, reasons: list[str]) -> Column:
+    """The reason that :func:`reason_code` encoded; NULL when valid."""
+    return F.when(code > 0, F.element_at(F.array(*[F.lit(r) for r in reasons]), code))
+
+
 def drop_copies(df: DataFrame, reasons: list[str], code: str = "reason_code") -> DataFrame:
     """Drop replayed copies of parsed records and decode the rejection reason.
 
@@ -42,10 +47,7 @@ def drop_copies(df: DataFrame, reasons: list[str], code: str = "reason_code") ->
     """
     keys = [c for c in df.columns if c != code]
     out = df.groupBy(*keys).agg(F.max(code).alias(code))
-    names = F.array(*[F.lit(r) for r in reasons])
-    return out.select(
-        *keys, F.when(F.col(code) > 0, F.element_at(names, F.col(code))).alias("reason")
-    )
+    return out.select(*keys, reason_name(F.col(code), reasons).alias("reason"))
 
 
 def with_tick(df: DataFrame, seconds: int = 10, ts: str = "arrival_ts", name: str = "tick") -> DataFrame:

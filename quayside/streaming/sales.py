@@ -2,100 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import deals
-from quayside.operators.records import RECORD_KEY
-from quayside.streaming.common import PendingStore, TickClock, start, tick_range, write_batch
+from quayside.streaming.common import once, set_aside, start, write_batch
 
 SUMMARY_KEYS = ["tick", "year_month", "reg_cd", "reg_nm"]
-QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"]
-DEAL_COLUMNS = [*RECORD_KEY, "tick", "year_month", "reg_cd", "reg_nm", "space", "price"]
 
 
-class SalesByBandJob:
-    """Summarise each 10-second tick of the deal feed once the tick is complete.
+def start_sales(records: DataFrame, output_dir: str, quarantine_dir: str, checkpoint: str, lateness: str, **when) -> list[StreamingQuery]:
+    """Summarise each 10-second tick of the deal feed once, when it is complete.
 
-    Valid deals are kept in a pending store until their tick is complete under
-    ``lateness_seconds`` (see :class:`TickClock`; None: at the end of a bounded
-    replay); then the tick's summary
-    is computed from every copy-free deal with that tick and written once,
-    sorted by year_month, reg_cd and area. Deals arriving after their tick
-    was emitted go to ``<state>/late`` instead of changing emitted rows.
-    Each batch's record count goes to ``<state>/counts`` and the console.
-    The pending store is compacted to the not-yet-emitted deals every
-    ``compact_every`` batches.
+    A tick is complete when the feed has records ``lateness`` newer; until
+    then Spark keeps its running summary as state. The rows of a micro-batch are
+    written sorted below ``output_dir``, invalid deals to ``quarantine_dir``.
     """
+    parsed = deals.read_deals(records)
+    summary = deals.band_summary(once(parsed, lateness).where("reason_code = 0"), SUMMARY_KEYS)
 
-    def __init__(self, spark: SparkSession, output_dir: str, state_dir: str, quarantine_dir: str,
-                 lateness_seconds: int | None, compact_every: int = 100):
-        self.spark = spark
-        self.output_dir = output_dir
-        self.state_dir = state_dir.rstrip("/")
-        self.quarantine_dir = quarantine_dir
-        self.clock = TickClock(spark, state_dir, lateness_seconds)
-        self.pending = PendingStore(spark, f"{self.state_dir}/pending", compact_every)
+    def write_summary(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.orderBy("tick", "year_month", "reg_cd", "area"), output_dir, batch_id)
 
-    def _emit(self, out_id: int, pending: DataFrame | None, after, through) -> None:
-        if pending is None:
-            return
-        due = pending.filter(tick_range("tick", after, through)).distinct()
-        summary = deals.band_summary(due, SUMMARY_KEYS)
-        write_batch(summary.orderBy("tick", "year_month", "reg_cd", "area"), self.output_dir, out_id)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            records = batch.count()
-            print(f"deal feed batch {batch_id}: {records} records")
-            write_batch(
-                self.spark.createDataFrame([(records,)], "records bigint"),
-                f"{self.state_dir}/counts",
-                batch_id,
-            )
-            classified = deals.classify_deals(batch).persist()
-            write_batch(
-                classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
-                self.quarantine_dir,
-                batch_id,
-            )
-            valid = classified.filter(F.col("reason").isNull()).select(*DEAL_COLUMNS)
-            previous, generation, newest = self.clock.previous_state(batch_id)
-            late = valid.filter(~tick_range("tick", previous, None))
-            write_batch(late, f"{self.state_dir}/late", batch_id)
-            print(f"deal feed batch {batch_id}: {late.count()} deals later than the bound")
-            self.pending.write(valid.filter(tick_range("tick", previous, None)), batch_id)
-            newest = self.clock.see(newest, batch)
-            mark = self.clock.advance(previous, newest)
-            pending = self.pending.read(generation, batch_id)
-            if mark is not None and (previous is None or mark > previous):
-                self._emit(batch_id, pending, previous, mark)
-            if pending is not None and self.pending.due(batch_id):
-                keep = pending.filter(tick_range("tick", mark, None)).distinct()
-                generation = self.pending.compact(keep, batch_id)
-            self.clock.record(batch_id, mark, generation, newest)
-            classified.unpersist()
-        finally:
-            batch.unpersist()
-
-    def drain(self) -> None:
-        """Emit every remaining tick; for the end of a bounded replay only."""
-        last = self.clock.last_batch()
-        if last is None:
-            return
-        previous, generation, seen = self.clock.previous_state(last + 1)
-        pending = self.pending.read(generation, last)
-        if pending is None:
-            return
-        newest = pending.agg(F.max("tick")).collect()[0][0]
-        if newest is None or (previous is not None and newest <= previous):
-            return
-        drain_id = self.clock.next_drain_id()
-        self._emit(drain_id, pending, previous, newest)
-        self.clock.record(drain_id, newest, generation, seen)
-
-    def start(self, stream: DataFrame, checkpoint: str, trigger: str = "10 seconds",
-              available_now: bool = False) -> StreamingQuery:
-        return start(stream, self.process, checkpoint, trigger, available_now, "sales_by_band")
+    return [
+        start(summary, write_summary, f"{checkpoint}/summary", name="sales_by_band", **when),
+        set_aside(parsed, deals.DEAL_REASONS, quarantine_dir, f"{checkpoint}/quarantine", lateness, **when),
+    ]
