@@ -76,8 +76,19 @@ def deal_price_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def district_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median price per square metre by district, area band and month, with the change from the month before."""
-    return deals.price_trend(valid_deals(spark, tables_dir))
+    """Median price per square metre by district, area band and month, with the change from the month before.
+
+    The trend and the invalid deals are written to a new work folder.
+    """
+    root = fresh_dir(spark, "district-price-trend")
+    classified = classified_deals(spark, tables_dir).persist()
+    try:
+        rejected = classified.filter(F.col("reason").isNotNull())
+        write_quarantine(rejected.select("kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"), f"{root}/quarantine")
+        deals.price_trend(classified.filter(F.col("reason").isNull())).write.parquet(f"{root}/trend")
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{root}/trend")
 
 
 def describe_deal_records(spark: SparkSession, tables_dir: str) -> DataFrame:

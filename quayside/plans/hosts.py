@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.operators import hosts, stats
+from quayside.operators import history, hosts, stats
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_json_lines, write_quarantine
 from quayside.sources.messages import read_messages
@@ -161,6 +161,26 @@ def host_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.quartiles_approx_by(parse_metrics(spark, tables_dir), ["host"], "cnt")
 
 
+def host_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily statistics of every host, both from stored hourly summaries; invalid records go to a new work folder."""
+    root = fresh_dir(spark, "host-history")
+    summaries = write_history(spark, tables_dir, f"{root}/hours", f"{root}/quarantine")
+    spans = [history.merged_statistics(summaries, length).withColumn("span", F.lit(name)) for name, length in (("hour", history.HOUR), ("day", history.DAY))]
+    columns = ["host", "span", "span_start", "count", "max", "min", "avg", "pa25", "pa50", "pa75"]
+    return spans[0].unionByName(spans[1]).select(*columns)
+
+
+def write_history(spark: SparkSession, tables_dir: str, output_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write one summary per host and hour of the metric feed to ``output_dir``."""
+    metrics = classified_metrics(spark, tables_dir, payload=True).persist()
+    try:
+        write_quarantine(metrics.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_dir)
+        history.summarise_hours(hosts.metric_readings(metrics)).write.parquet(output_dir)
+    finally:
+        metrics.unpersist()
+    return spark.read.parquet(output_dir)
+
+
 def metric_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading as a compact JSON object ``{"host":...,"cnt":...}``."""
     readings = parse_metrics(spark, tables_dir)

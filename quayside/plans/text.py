@@ -37,7 +37,8 @@ def _save_counts(spark: SparkSession, counts: DataFrame, output_dir: str) -> Dat
 
 def word_count_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Word counts of a folder of text files, saved as ``(word,count)`` lines."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(input_dir)
+    # Only a line feed ends a line, so a carriage return stays part of its word.
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(input_dir)
     return _save_counts(spark, text.word_counts(lines), output_dir)
 
 

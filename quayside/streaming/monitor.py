@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.ticks import tick_end
+from quayside.operators.deals import describe_records
 from quayside.operators.records import RECORD_KEY
 from quayside.streaming.common import start, write_batch
 
@@ -37,13 +38,16 @@ class TopicMonitorJob:
     nothing, so an idle feed is visible. Counts go to
     ``<output>/topics/batch_id=N`` and ``<output>/partitions/batch_id=N``, and
     the keys of the records to ``<output>/records``, from which
-    :func:`tick_report` counts each record once by its arrival time.
+    :func:`tick_report` counts each record once by its arrival time. With
+    ``list_records``, every record is also written to ``<output>/listing`` as a
+    line of text with its delivery metadata, except those whose payload is ``{}``.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, topics: list[str]):
+    def __init__(self, spark: SparkSession, output_dir: str, topics: list[str], list_records: bool = False):
         self.spark = spark
         self.output_dir = output_dir.rstrip("/")
         self.topics = topics
+        self.list_records = list_records
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         per_partition = batch.groupBy("topic", "kafka_partition").agg(F.count(F.lit(1)).alias("records")).persist()
@@ -51,6 +55,8 @@ class TopicMonitorJob:
             write_batch(per_partition, f"{self.output_dir}/partitions", batch_id)
             keys = batch.select(*RECORD_KEY, tick_end("arrival_ts", 10).alias("tick"))
             write_batch(keys, f"{self.output_dir}/records", batch_id)
+            if self.list_records:
+                write_batch(describe_records(batch), f"{self.output_dir}/listing", batch_id)
             subscribed = self.spark.createDataFrame([(t,) for t in self.topics], "topic string")
             totals = per_partition.groupBy("topic").agg(F.sum("records").alias("records"))
             per_topic = subscribed.join(totals, "topic", "left").select(
