@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def text_key(text: Column) -> Column:
@@ -18,6 +19,9 @@ def text_row(row_id: Column, text: Column) -> Column:
 
 def whole_row(docs: DataFrame, id_col: str) -> Column:
     """Equal only for rows equal in every column; ordered by id, rows without one last."""
-    cells = [x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]
+    cells = []
+    for field in docs.schema.fields:
+        value = F.col(f"`{field.name}`")
+        cells += [value.isNull(), F.map_entries(value) if isinstance(field.dataType, MapType) else value]  # maps have no hash
     digests = (F.xxhash64(F.lit(i), *cells).alias(f"digest_{i}") for i in range(2))
     return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), *digests)

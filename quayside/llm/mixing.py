@@ -85,10 +85,10 @@ def mix_sources(
 
     Sorted by mix_position, every stretch of the mix holds the sources in their
     target weights. Without ``budget_tokens`` the budget is the least one that
-    deals every document at least once. ``docs`` may not have columns of the
-    two added names.
+    deals every document at least once. Columns of ``docs`` with the two added
+    names are replaced.
     """
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("mix_block", "mix_position")]
     key = F.to_json(F.struct(F.col(source_col).alias("s")))  # tells null from an empty name
 
     def spot(row_id: Column, block: Column) -> Column:

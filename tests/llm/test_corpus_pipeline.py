@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on documents whose ids are missing or repeated."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_operators import made_up_words
 
@@ -15,3 +17,12 @@ def test_stages_judge_documents_without_own_ids_by_their_text(spark, scratch):
     assert listed(kept) == sorted([(0, a), (3, b), (0, leak), (1, c)])
     clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
     assert listed(clean) == sorted((i or 0, t) for i, t in rows if passage not in t)
+
+
+def test_columns_of_any_name_and_type_pass_every_stage(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({
+        "row_key": F.lit("own"), "cuts": F.lit("own"), "document": F.lit("own"), "score": F.lit("own"), "a.b": F.lit("own"), "tags": F.create_map(F.lit("k"), F.col("doc_id"))
+    })
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, small_dir).where("tags['k'] = doc_id and row_key = 'own' and cuts = 'own' and document = 'own' and score = 'own' and `a.b` = 'own'")
+        assert kept.count() > 100 and kept.columns[: len(docs.columns)] == docs.columns, name
