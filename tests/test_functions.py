@@ -43,11 +43,11 @@ def test_number_patterns(spark):
 
 
 def test_strip_control_and_format(spark):
-    df = spark.createDataFrame([("\t te st \r\n",)], "v string")
-    assert df.select(strip_control(F.col("v"))).first()[0] == "te st"
-    ts = spark.createDataFrame([(dt.datetime(2018, 5, 3, 11, 34, 47, 521999),)], "ts timestamp")
+    df = spark.createDataFrame([("\t ab cd \r\n",)], "v string")
+    assert df.select(strip_control(F.col("v"))).first()[0] == "ab cd"
+    ts = spark.createDataFrame([(dt.datetime(2021, 11, 19, 8, 5, 12, 734999),)], "ts timestamp")
     row = ts.select(format_utc(F.col("ts"), "yyyy/MM/dd HH:mm:ss.SSS")).first()
-    assert row[0] == "2018/05/03 11:34:47.521"
+    assert row[0] == "2021/11/19 08:05:12.734"
 
 
 def test_text_after_the_object_is_not_json(spark):

@@ -186,9 +186,9 @@ def test_kafka_source_rows_map_onto_the_record_shape(spark):
 
     from quayside.sources.messages import MESSAGE_SCHEMA, from_kafka_rows
 
-    stamp = dt.datetime(2018, 5, 3, 11, 34, 47, 521000)
+    stamp = dt.datetime(2021, 11, 19, 8, 5, 12, 734000)
     kafka = spark.createDataFrame(
-        [(None, b'{"message":1,"hosts":"dev","num":"1,2"}', "host-metrics", 8, 9, stamp, 0)],
+        [(None, b'{"message":8,"hosts":"lab-3","num":"1,2"}', "host-metrics", 8, 9, stamp, 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
     )
     records = from_kafka_rows(kafka)

@@ -17,10 +17,10 @@ def test_grep_is_literal_and_case_sensitive(spark):
 
 
 def test_clean_lines(spark):
-    df = spark.createDataFrame([(" te st ",), ("\ttest\r",), ("é",), ("éx",)], "value string")
+    df = spark.createDataFrame([(" ab cd ",), ("\tword\r",), ("é",), ("éx",)], "value string")
     rows = [tuple(r) for r in text.clean_lines(df).collect()]
-    assert rows[0] == ("te st", 5, "te", " st")
-    assert rows[1] == ("test", 4, "te", "st")
+    assert rows[0] == ("ab cd", 5, "ab", " cd")
+    assert rows[1] == ("word", 4, "wo", "rd")
     assert rows[2] == ("é", 1, "é", "")
     assert rows[3] == ("éx", 3, "é", "x")
 
@@ -42,11 +42,11 @@ def test_word_count_files_round_trip(spark, scratch):
 def test_tags(spark):
     # Tag lines made up for the test, some truncated or mistyped on purpose.
     rows = [
-        (1, '{"index":1,"host":"dev#aa"}'),
-        (2, '{"index":2,"host":"dev#"}'),
-        (3, '{"host":"#aa","zone":"z"}'),
+        (1, '{"index":1,"host":"lab#k7"}'),
+        (2, '{"index":2,"host":"lab#"}'),
+        (3, '{"host":"#k7","zone":"z"}'),
         (4, '{"index":"4","host":"x"}'),
-        (5, '{"index":5,"host":"dev#aa"'),
+        (5, '{"index":5,"host":"lab#k7"'),
         (6, '{"index":6,"host":null}'),
         (7, '{"index":7,"host":""}'),
     ]
@@ -59,7 +59,7 @@ def test_tags(spark):
         (r.line_id, r.pos, r.res)
         for r in tags.explode_tokens(valid, keep=["line_id", "index"]).orderBy("line_id", "pos").collect()
     ]
-    assert tokens == [(1, 1, "dev"), (1, 2, "aa"), (2, 1, "dev"), (2, 2, ""), (3, 1, ""), (3, 2, "aa"), (7, 1, "")]
+    assert tokens == [(1, 1, "lab"), (1, 2, "k7"), (2, 1, "lab"), (2, 2, ""), (3, 1, ""), (3, 2, "k7"), (7, 1, "")]
 
 
 def test_infer_schema(spark):
@@ -80,7 +80,7 @@ def test_socket_lines(spark):
     t0 = dt.datetime(2026, 3, 2, 0, 0, 1)
     # Socket lines made up for the test, some short or padded on purpose.
     rows = [
-        (t0, "2018/05/03 11:34:47.521,aa,bb,cc,test0"),
+        (t0, "2021/11/19 08:05:12.734,r1,r2,r3,end"),
         (t0, "a,,"),
         (t0 + dt.timedelta(seconds=1), "a,b"),
         (t0 + dt.timedelta(seconds=1), ""),
@@ -88,7 +88,7 @@ def test_socket_lines(spark):
     ]
     df = spark.createDataFrame(rows, "arrival_ts timestamp, line string")
     wide = sorted(tuple(r) for r in lines.leading_fields(df).collect())
-    assert wide == [(" x", "y", "z\r"), ("2018/05/03 11:34:47.521", "aa", "bb"), ("a", "", "")]
+    assert wide == [(" x", "y", "z\r"), ("2021/11/19 08:05:12.734", "r1", "r2"), ("a", "", "")]
     assert lines.short_lines(df).count() == 2
     peek = lines.first_line_width(lines.with_tick5(df)).first()
     assert (peek.line, peek.n_fields) == (" x,y,z\r", 3)
