@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import text
+from quayside.operators import search, text
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_pair_lines
 from quayside.sources.tables import read_table
@@ -60,3 +60,14 @@ def grep_lines(spark: SparkSession, tables_dir: str, term: str = DEFAULT_TERM) -
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line trimmed of control characters, its length, a two-character head and the rest."""
     return text.clean_lines(_lines(spark, tables_dir), keep=["file_name", "line_no"])
+
+
+def search_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The stored word index of the corpus; ``operators.search.search`` finds and ranks files with it.
+
+    ``index_dir`` must not exist yet; by default a new folder is taken below the
+    session's checkpoint folder.
+    """
+    index_dir = index_dir or fresh_dir(spark, "search-index")
+    search.write_index(_lines(spark, tables_dir), index_dir)
+    return search.read_index(spark, index_dir).drop("shard")

@@ -90,7 +90,18 @@ SELECT arrival_ts, line, strftime(arrival_ts AT TIME ZONE 'UTC', '%Y/%m/%d %H:%M
        strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS day
 FROM socket_lines"""
 
+SEARCH_INDEX_SQL = """
+WITH words AS (
+  SELECT file_name, line_no, lower(unnest(regexp_extract_all(value, '[\\p{L}\\p{M}\\p{N}]+'))) AS word FROM text_lines
+),
+hits AS (
+  SELECT word, file_name, count(*) AS hits, min(line_no) AS first_line FROM words GROUP BY word, file_name
+)
+SELECT *, hits * ln((SELECT count(DISTINCT file_name) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM hits"""
+
 SQL = {
+    "search_index": SEARCH_INDEX_SQL,
     "word_count": WORD_COUNT_SQL,
     "tokenize_words": TOKENIZE_WORDS_SQL,
     "grep_count": GREP_COUNT_SQL,
