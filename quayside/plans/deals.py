@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import deals
+from quayside.operators import price_index as hedonic
 from quayside.operators.records import distinct_records
 from quayside.session import fresh_dir
 from quayside.sinks.files import write_quarantine
@@ -80,15 +83,28 @@ def district_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The trend and the invalid deals are written to a new work folder.
     """
-    root = fresh_dir(spark, "district-price-trend")
+    return _from_valid_deals(spark, tables_dir, "district-price-trend", deals.price_trend)
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices move from month to month once district, size, age and floor are taken out; the earliest month has 100.
+
+    The index and the invalid deals are written to a new work folder.
+    """
+    return _from_valid_deals(spark, tables_dir, "price-index", hedonic.price_index)
+
+
+def _from_valid_deals(spark: SparkSession, tables_dir: str, label: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse once, set the invalid deals aside and write the report of the others."""
+    root = fresh_dir(spark, label)
     classified = classified_deals(spark, tables_dir).persist()
     try:
         rejected = classified.filter(F.col("reason").isNotNull())
         write_quarantine(rejected.select("kafka_partition", "kafka_offset", "arrival_ts", "msg_value", "reason"), f"{root}/quarantine")
-        deals.price_trend(classified.filter(F.col("reason").isNull())).write.parquet(f"{root}/trend")
+        report(classified.filter(F.col("reason").isNull())).write.parquet(f"{root}/report")
     finally:
         classified.unpersist()
-    return spark.read.parquet(f"{root}/trend")
+    return spark.read.parquet(f"{root}/report")
 
 
 def describe_deal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
