@@ -10,9 +10,10 @@ edit distance over words.
 
 Windows start where the text begins to share runs of three words with any
 item, as every passage within the allowed distance must. Those runs and the
-items' keys are looked up in bit maps of a fixed size first, so scanning a
-text costs the same for any number of items, and nothing but likely windows
-leaves the scan.
+items' keys are looked up in bit maps of a fixed size first, so nothing but likely
+windows leaves the scan. A map that is nearly full would tell nothing, so a large
+benchmark is searched for in parts, with one scan of the texts for each: the time
+grows with the items, what is found does not depend on their number.
 
 Defined results: null texts count as empty; items of fewer than three words
 cannot be told from ordinary text and match nothing; repeated rows and items
@@ -23,6 +24,7 @@ Documents may share an id or have none.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ from quayside.llm.text_batches import BYTE_VALUES, hash_runs, mixed, pieces, utf
 SHARE = 0.2  # edits per word of an item
 WALKS, SAMPLE, TABLES = 12, 3, 48
 MAP_BITS = 24
+RUNS_PER_SCAN = 1 << 21  # an eighth of a map
+WINDOW_WORDS = 1 << 23  # most words of windows that are walked over at a time
 LEAD = 3  # words before a shared run at which windows also start
 
 _SEPARATES = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
@@ -80,6 +84,10 @@ def _smallest(size_class: int) -> int:
 def _keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size_class: int) -> np.ndarray:
     """TABLES keys for each window: words sampled from the outputs of WALKS random walks, as long as the class's smallest item."""
     steps = 2 * _smallest(size_class)
+    most = max(1, WINDOW_WORDS // (steps * WALKS))
+    if len(starts) > most:
+        parts = [slice(i, i + most) for i in range(0, len(starts), most)]
+        return np.concatenate([_keys(words, starts[part], ends[part], size_class) for part in parts])
     rng = np.random.default_rng(size_class)
     turn = rng.integers(0, 1 << 63, (steps, WALKS), np.uint64)
     at = np.repeat(starts[:, None], WALKS, axis=1)
@@ -186,6 +194,19 @@ def _windows(docs: DataFrame, run_map, first_map, key_map, sizes: list[tuple[int
     return docs.mapInArrow(scan, StructType([docs.schema["id"], StructField("at", LongType()), StructField("words", longs), StructField("keys", longs)]))
 
 
+def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(id, item, at, words, item_words): windows of the texts that share a key with an item."""
+    lengths = items.groupBy("size_class").agg(F.max(F.size("words")).alias("longest"), F.min(F.size("words")).alias("shortest")).collect()
+    # Three-word runs that must be left of the shortest item in each class after the allowed edits.
+    sizes = [(r[0], r[1], max(1, min(n - 2 - 3 * _allowed(n) for n in range(r[2], r[1] + 1)))) for r in lengths]
+    maps = [_bit_map(items.select(x.alias("hash"))) for x in (F.explode("runs"), F.element_at("runs", 1), F.explode("keys"))]
+    windows = _windows(docs, *maps, sizes).checkpoint()
+    keys = items.select("item", F.explode("keys").alias("key"))
+    pairs = windows.select("id", "at", F.explode("keys").alias("key")).join(keys, "key").select("id", "at", "item").distinct()
+    pairs = pairs.join(windows.select("id", "at", "words").dropDuplicates(["id", "at"]), ["id", "at"])
+    return pairs.join(items.select("item", F.col("words").alias("item_words")).distinct(), "item").select("id", "item", "at", "words", "item_words")
+
+
 def _edits(items: list[np.ndarray], texts: list[np.ndarray], anywhere: bool) -> tuple[np.ndarray, np.ndarray]:
     """Least edits that turn each item into a stretch of its text, and where that stretch ends; it begins anywhere or at 0."""
     sizes, width = np.array([len(x) for x in items]), max(map(len, texts))
@@ -210,15 +231,10 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str, text_col: str,
     """(``id_col``, ``item_col``, word_start, word_end, edits) of every passage within SHARE edits per word of an item."""
     docs = docs.select(text_row(F.col(id_col), F.col(text_col)).alias("id"), F.col(text_col).cast("string").alias("text"))
     items = _prepared(items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))).checkpoint()
-    lengths = items.groupBy("size_class").agg(F.max(F.size("words")).alias("longest"), F.min(F.size("words")).alias("shortest")).collect()
-    # Three-word runs that must be left of the shortest item in each class after the allowed edits.
-    sizes = [(r[0], r[1], max(1, min(n - 2 - 3 * _allowed(n) for n in range(r[2], r[1] + 1)))) for r in lengths]
-    maps = [_bit_map(items.select(x.alias("hash"))) for x in (F.explode("runs"), F.element_at("runs", 1), F.explode("keys"))]
-    windows = _windows(docs, *maps, sizes).checkpoint()
-    keys = items.select("item", F.explode("keys").alias("key"))
-    pairs = windows.select("id", "at", F.explode("keys").alias("key")).join(keys, "key").select("id", "at", "item").distinct()
-    pairs = pairs.join(windows.select("id", "at", "words").dropDuplicates(["id", "at"]), ["id", "at"])
-    pairs = pairs.join(items.select("item", F.col("words").alias("item_words")).distinct(), "item").select("id", "item", "at", "words", "item_words")
+    runs = items.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
+    scans = max(1, math.ceil(runs / RUNS_PER_SCAN))
+    part = F.pmod(F.xxhash64("words"), F.lit(scans))
+    pairs = reduce(DataFrame.unionAll, [_candidates(docs, items.where(part == i) if scans > 1 else items) for i in range(scans)])
 
     def verify(batches):
         for whole in batches:

@@ -251,6 +251,26 @@ def test_edited_passages_are_found(spark):
     assert decontamination.find_passages(table, bench.limit(0), "doc_id", "text", "item_id", "text").count() == 0
 
 
+def test_passages_do_not_depend_on_the_size_of_the_benchmark(spark, monkeypatch):
+    """Searched for in parts, the same passages are found; keys do not depend on how many windows are walked at a time."""
+    items = [" ".join(made_up_words(100 + i, 12 + i)) for i in range(30)]
+    texts = [" ".join([*made_up_words(500 + i, 40), item, *made_up_words(700 + i, 20)]) for i, item in enumerate(items)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def found():
+        return sorted(tuple(r) for r in decontamination.find_passages(table, bench, "doc_id", "text", "item_id", "text").collect())
+
+    whole = found()
+    assert {(d, i) for d, i, *_ in whole} >= {(i, i) for i in range(30)}
+    monkeypatch.setattr(decontamination, "RUNS_PER_SCAN", 250)
+    assert found() == whole
+    words, starts = np.arange(1, 400, dtype=np.uint64), np.arange(300)
+    keys = decontamination._keys(words, starts, starts + 90, 5)
+    monkeypatch.setattr(decontamination, "WINDOW_WORDS", 2000)
+    assert (decontamination._keys(words, starts, starts + 90, 5) == keys).all()
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     scored = queries.document_quality(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
