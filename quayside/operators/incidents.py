@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,71 +12,38 @@ from pyspark.sql import functions as F
 from quayside.functions.ticks import tick_seconds
 from quayside.operators import hosts, stats
 from quayside.operators.arrival import delivered
+from quayside.operators.windows import Ranked, Windows, per_window, spans_with_asked
 
 FEWEST_EARLIER = 4  # readings it takes to judge others
 REACH = 1.5  # interquartile ranges from the quartiles to the limits
 
 
-def _quantile(ordered: list[int], q: float) -> float:
-    """Interpolated between the two values around rank ``q (n - 1)``."""
-    place = q * (len(ordered) - 1)
-    low = int(place)
-    lower, upper = float(ordered[low]), float(ordered[min(low + 1, len(ordered) - 1)])
-    return lower + (upper - lower) * (place - low)
-
-
-def judge_span(ticks: np.ndarray, values: list[int], counts: list[int], start: int, length: int) -> list[tuple]:
-    """(tick, earlier, outliers, low, high) of every tick from ``start`` on that has outliers.
-
-    The rows are one host's readings by tick. One sorted list holds those of
-    the last ``length`` seconds; as time goes on, each reading enters it once
-    and leaves it once.
-    """
-    window, entered, left, found = [], 0, 0, []
-    starts = np.flatnonzero(np.diff(ticks, prepend=ticks[0] - 1))
-    for first, end in zip(starts, np.append(starts[1:], len(ticks))):
-        tick = int(ticks[first])
-        for i in range(entered, first):
-            at = bisect_left(window, values[i])
-            window[at:at] = [values[i]] * counts[i]
-        entered = first
-        while ticks[left] < tick - length:
-            at = bisect_left(window, values[left])
-            del window[at : at + counts[left]]
-            left += 1
-        if tick < start or len(window) < FEWEST_EARLIER:
-            continue
-        q1, q3 = _quantile(window, 0.25), _quantile(window, 0.75)
+def _outlying(windows: Windows) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+    """earlier, outliers, low and high of the ticks with readings outside what those before them suggest."""
+    for found, starts, values, counts in windows.laid_out():
+        ranked = Ranked(starts, values, counts)
+        q1, q3 = ranked.interpolated(0.25), ranked.interpolated(0.75)
         low, high = q1 - REACH * (q3 - q1), q3 + REACH * (q3 - q1)
-        outliers = sum(counts[i] for i in range(first, end) if not low <= float(values[i]) <= high)
-        if outliers:
-            found.append((tick, len(window), outliers, low, high))
-    return found
+        first, end = (edge[found] for edge in windows.now)
+        sizes = end - first
+        starts = np.cumsum(sizes) - sizes
+        rows = np.arange(sizes.sum()) + np.repeat(first - starts, sizes)
+        now = windows.values[rows].astype(float)
+        inside = (now >= np.repeat(low, sizes)) & (now <= np.repeat(high, sizes))
+        outliers = np.add.reduceat(np.where(inside, 0, windows.counts[rows]), starts)
+        raised = (outliers > 0) & (ranked.n >= FEWEST_EARLIER)
+        yield found[raised], [pa.array(column[raised]) for column in (ranked.n, outliers, low, high)]
 
 
 def outlying_ticks(readings: DataFrame, lookback_seconds: int = hosts.LOOKBACK_SECONDS) -> DataFrame:
     """(tick, host, earlier, outliers, low, high): ticks with readings outside what the look-back before them suggests.
 
-    Time is cut into spans of the look-back's length. A task gets one span of
-    one host with the span before it, so every reading is copied once, however
-    many ticks can see it. Equal readings of a tick travel as one row.
+    Equal readings of a tick travel as one row.
     """
     counted = readings.groupBy("host", tick_seconds("tick").alias("seconds"), "cnt").agg(F.count("*").alias("n"))
-    span = F.floor(F.col("seconds") / lookback_seconds)
-    spans = counted.select("*", F.explode(F.array(span, span + 1)).alias("span"))
-    names = ["seconds", "host", "earlier", "outliers", "low", "high"]
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-
-    def judge(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("seconds")
-        start = rows["span"][0].as_py() * lookback_seconds
-        found = judge_span(rows["seconds"].to_numpy(), rows["cnt"].to_pylist(), rows["n"].to_pylist(), start, lookback_seconds)
-        host = rows["host"][0].as_py()
-        columns = zip(*((tick, host, *rest) for tick, *rest in found)) if found else [[]] * len(names)
-        return pa.table([pa.array(list(c), k) for c, k in zip(columns, kinds)], names=names)
-
-    schema = "seconds long, host string, earlier long, outliers long, low double, high double"
-    return spans.groupBy("host", "span").applyInArrow(judge, schema).select(F.timestamp_seconds("seconds").alias("tick"), *names[1:])
+    rows = spans_with_asked(counted, counted.select("host", "seconds").distinct(), lookback_seconds)
+    found = per_window(rows, -lookback_seconds, -1, _outlying, "earlier long, outliers long, low double, high double")
+    return found.select(F.timestamp_seconds("seconds").alias("tick"), "host", "earlier", "outliers", "low", "high")
 
 
 def trigger_messages(raised: DataFrame) -> DataFrame:
