@@ -9,6 +9,10 @@ trailing empty items are dropped and any other bad item rejects the record.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,6 +28,7 @@ from quayside.functions.numbers import INTEGER_PATTERN
 from quayside.functions.split import split_drop_trailing
 from quayside.functions.ticks import tick_end, tick_seconds
 from quayside.operators.records import drop_copies, reason_code
+from quayside.operators.windows import QUARTILES, Ranked, Windows, per_window, spans_with_asked
 
 # Declared payload schemas of the two feeds (the typed result of parsing).
 METRIC_PAYLOAD = StructType(
@@ -258,11 +263,33 @@ def lookback_rows(readings: DataFrame, pairs: DataFrame, lookback_seconds: int =
     )
 
 
-def lookback_counts(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
-    """How many readings ``n`` of each value the trigger pairs' look-back windows hold, by tick.
+PROFILE = "count long, max long, min long, avg double, std double, range long, pa25 long, pa50 long, pa75 long, p25 double, p50 double, p75 double"
+
+
+def _profiles(windows: Windows) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+    """The columns of ``PROFILE`` for every window with readings. A range beyond 64 bits is null, and so is the deviation of one reading."""
+    for found, starts, values, counts in windows.laid_out():
+        ranked = Ranked(starts, values, counts)
+        n = ranked.n
+        sizes = np.diff(np.r_[starts, len(values)])
+        low, high = values[starts], values[starts + sizes - 1]
+        mean = np.add.reduceat(values.astype(float) * counts, starts) / n
+        apart = values.astype(float) - np.repeat(mean, sizes)
+        std = np.sqrt(np.add.reduceat(counts * apart * apart, starts) / np.maximum(n - 1, 1))
+        reach = high - low
+        yield found, [
+            *map(pa.array, (n, high, low, mean)), pa.array(std, mask=n == 1), pa.array(reach, mask=reach < 0),
+            *(pa.array(ranked.at(np.ceil(q * n).astype(np.int64))) for q in QUARTILES),
+            *(pa.array(ranked.interpolated(q)) for q in QUARTILES),
+        ]
+
+
+def lookback_profiles(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """(tick, host) and the columns of ``PROFILE``: statistics of the readings in each trigger pair's look-back window.
 
-    Equal readings of a tick are counted before the join, which copies each of
-    its rows to every trigger in reach.
+    Equal readings of a tick travel as one row. All quartiles are read at exact ranks.
     """
-    counted = readings.groupBy("host", "tick", "cnt").agg(F.count(F.lit(1)).alias("n"))
-    return within_lookback(counted, pairs, lookback_seconds).select("trigger_tick", "host", "cnt", "n")
+    counted = readings.groupBy("host", tick_seconds("tick").alias("seconds"), "cnt").agg(F.count(F.lit(1)).alias("n"))
+    rows = spans_with_asked(counted, pairs.select("host", tick_seconds("tick").alias("seconds")), lookback_seconds)
+    found = per_window(rows, 1 - lookback_seconds, 0, _profiles, PROFILE)
+    return found.select(F.timestamp_seconds("seconds").alias("tick"), "host", *found.columns[2:])

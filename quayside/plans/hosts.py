@@ -69,8 +69,7 @@ def triggered_lookback_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triggered_profile(readings: DataFrame, pairs: DataFrame, lookback_seconds: int = hosts.LOOKBACK_SECONDS) -> DataFrame:
     """Twelve statistics per (trigger tick, host) over the host's look-back window."""
-    counts = hosts.lookback_counts(readings, pairs, lookback_seconds)
-    return stats.profile_by(counts, ["trigger_tick", "host"], "cnt", "n").withColumnRenamed("trigger_tick", "tick")
+    return hosts.lookback_profiles(readings, pairs, lookback_seconds)
 
 
 def host_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
