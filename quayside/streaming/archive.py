@@ -13,6 +13,8 @@ from quayside.streaming.common import start
 
 # Folders of the archive, named after each record's topic and UTC day.
 FOLDERS = ["feed", "day"]
+# Records that one task compares and writes.
+RECORDS_PER_TASK = 250_000
 ARCHIVE_SCHEMA = StructType([*MESSAGE_SCHEMA.fields, StructField("feed", StringType()), StructField("day", DateType())])
 
 
@@ -41,14 +43,16 @@ def start_archive(records: DataFrame, archive_dir: str, checkpoint: str, trigger
         named = batch.withColumns({"feed": F.col("topic"), "day": F.to_date("arrival_ts")}).persist()
         try:
             # One row for each topic and day, not for each record.
-            spans = named.groupBy(*FOLDERS).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high")).collect()
+            spans = named.groupBy(*FOLDERS).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"), F.count("*").alias("n")).collect()
             if not spans:
                 return
             met = F.lit(False)
             for s in spans:
                 met = met | ((F.col("feed") == s.feed) & (F.col("day") == F.lit(s.day)) & F.col("kafka_offset").between(s.low, s.high))
             known = batch.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).where(met).select(*RECORD_KEY)
-            new = named.distinct().join(known, RECORD_KEY, "left_anti")
+            # A stream's own number of partitions is fixed, so large batches would make large tasks.
+            tasks = sum(s.n for s in spans) // RECORDS_PER_TASK + 1
+            new = named.repartition(tasks, *RECORD_KEY).distinct().join(known.repartition(tasks, *RECORD_KEY), RECORD_KEY, "left_anti")
             new.write.mode("append").partitionBy(*FOLDERS).parquet(archive_dir)
         finally:
             named.unpersist()
