@@ -67,12 +67,12 @@ def trigger_incidents(pairs: DataFrame, gap_seconds: int = hosts.LOOKBACK_SECOND
     ).drop("number")
 
 
-def compare_incidents(readings: DataFrame, incidents: DataFrame, lookback_seconds: int = hosts.LOOKBACK_SECONDS) -> DataFrame:
-    """``incidents`` with the number and the median of the host's readings before and during each.
+def incident_readings(readings: DataFrame, incidents: DataFrame, lookback_seconds: int = hosts.LOOKBACK_SECONDS) -> DataFrame:
+    """(host, first_tick, before, cnt, n): how often the host had each reading before and during each incident.
 
     Before: the look-back's length up to the first trigger. During: from there
     until that length after the last one. Readings and incidents meet by host
-    and time bucket, and medians are read at exact ranks that many tasks find.
+    and time bucket.
     """
     length = F.expr(f"INTERVAL {lookback_seconds} SECONDS")
     bucket = lambda seconds: F.floor(seconds / lookback_seconds)
@@ -86,17 +86,22 @@ def compare_incidents(readings: DataFrame, incidents: DataFrame, lookback_second
         & (F.col("tick") >= F.col("first_tick") - length) & (F.col("tick") < F.col("last_tick") + length)
     )
     met = readings.join(reach, within).select("host", "first_tick", (F.col("tick") < F.col("first_tick")).alias("before"), "cnt")
-    medians = stats.quartiles_exact_by(met, ["host", "first_tick", "before"], "cnt")
+    return met.groupBy(*met.columns).agg(F.count("*").alias("n"))
+
+
+def compare_incidents(counted: DataFrame, incidents: DataFrame) -> DataFrame:
+    """``incidents`` with the number and the median of the host's readings before and during each.
+
+    ``counted`` are the :func:`incident_readings`. They are read twice, so keep them.
+    """
+    medians = stats.medians_by(counted, ["host", "first_tick", "before"], "cnt", "n")
     of = lambda column, before: F.max(F.when(F.col("before") == before, F.col(column)))
-    compared = medians.groupBy(F.col("host").alias("_host"), F.col("first_tick").alias("_first")).agg(
-        *(of(c, b).alias(f"{c}_{b}") for c in ("n", "p50") for b in (True, False))
-    )
-    same = incidents["host"].eqNullSafe(compared["_host"]) & (incidents["first_tick"] == compared["_first"])
     none = F.lit(0).cast("long")
-    return incidents.join(compared, same, "left").select(
-        "host", "first_tick", "last_tick", "triggers",
-        F.coalesce("n_True", none).alias("readings_before"), F.col("p50_True").alias("p50_before"),
-        F.coalesce("n_False", none).alias("readings_during"), F.col("p50_False").alias("p50_during"),
+    # An incident without readings has its own row only.
+    return incidents.unionByName(medians, allowMissingColumns=True).groupBy("host", "first_tick").agg(
+        F.max("last_tick").alias("last_tick"), F.max("triggers").alias("triggers"),
+        F.coalesce(of("n", True), none).alias("readings_before"), of("p50", True).alias("p50_before"),
+        F.coalesce(of("n", False), none).alias("readings_during"), of("p50", False).alias("p50_during"),
     )
 
 

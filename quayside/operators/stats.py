@@ -136,6 +136,29 @@ def quartiles_exact_by(df: DataFrame, keys: list[str], value: str, buckets: int
     return counts.groupBy(*keys).agg(F.first("_n").alias("n"), *_exact_quartiles(value))
 
 
+def medians_by(counted: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """n and the exact median p50 per group of 64-bit values; ``weight`` tells how many readings a row stands for.
+
+    Values fall into ranges that widen with their size. Totals per range tell
+    which one or two of them hold the middle of a group, and only their values
+    are ranked. ``counted`` is read twice.
+    """
+    size = F.col(value).cast("double")
+    ranged = counted.withColumn("_b", F.signum(size) * F.floor(F.log1p(F.abs(size)) * RANK_BUCKETS))
+    totals = ranged.groupBy(*keys, "_b").agg(F.sum(weight).alias("_t"))
+    group = Window.partitionBy(*keys)
+    totals = totals.withColumns({"_n": F.sum("_t").over(group), "_up_to": F.sum("_t").over(group.orderBy("_b"))})
+    # 1-based ranks of the two values in the middle, which are one and the same when the number is odd.
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = totals.where((F.col("_up_to") >= low) & (F.col("_up_to") - F.col("_t") < high)).select(
+        *(F.col(k).alias(f"_m_{k}") for k in [*keys, "_b"]), "_n", (F.col("_up_to") - F.col("_t")).alias("_before")
+    )
+    held = ranged.join(middle, _null_safe_on(ranged, middle, [*keys, "_b"], "_m_"))
+    ranked = held.withColumn("_cum", F.col("_before") + F.sum(weight).over(Window.partitionBy(*keys, "_b").orderBy(value)))
+    lower, upper = (_at_rank(value, rank).cast("double") for rank in (low, high))
+    return ranked.groupBy(*keys).agg(F.first("_n").alias("n"), (lower + (upper - lower) / 2).alias("p50"))
+
+
 def quartiles_approx_by(
     df: DataFrame, keys: list[str], value: str, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:

@@ -40,14 +40,15 @@ def run_host_incidents(spark: SparkSession, tables_dir: str, output_dir: str, qu
     """Write the incident reports to ``output_dir``."""
     metrics = classified_metrics(spark, tables_dir, payload=True).persist()
     triggers = classified_triggers(spark, tables_dir, payload=True).persist()
+    found = incidents.trigger_incidents(hosts.trigger_pairs(triggers.filter(F.col("reason").isNull()))).persist()
+    counted = incidents.incident_readings(hosts.metric_readings(metrics), found).persist()
     try:
         rejected = (feed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) for feed in (metrics, triggers))
         write_quarantine(next(rejected).unionByName(next(rejected)), quarantine_dir)
-        found = incidents.trigger_incidents(hosts.trigger_pairs(triggers.filter(F.col("reason").isNull())))
-        incidents.compare_incidents(hosts.metric_readings(metrics), found).write.parquet(output_dir)
+        incidents.compare_incidents(counted, found).write.parquet(output_dir)
     finally:
-        metrics.unpersist()
-        triggers.unpersist()
+        for kept in (counted, found, metrics, triggers):
+            kept.unpersist()
     return spark.read.parquet(output_dir)
 
 

@@ -6,7 +6,7 @@ from statistics import median, quantiles
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import hosts, incidents
+from quayside.operators import hosts, incidents, stats
 from quayside.plans import hosts as host_plans
 from quayside.plans import incidents as plans
 from tests.helpers import at, messages
@@ -75,6 +75,15 @@ def test_triggers_a_look_back_apart_open_a_new_incident(spark):
     assert sorted((str(r.host), r.first_tick, r.triggers) for r in found) == sorted((h, at(t), n) for h in ("a", "None") for t, n in ((0, 2), (2390, 1)))
 
 
+def test_medians_are_exact_for_any_values(spark):
+    """Made-up values: both signs, equal ones and the 64-bit limits; their weights stand for repeated readings."""
+    groups = {"odd": [(-5, 1), (0, 1), (7, 3)], "apart": [(-(2**63), 2), (2**62, 2)], None: [(v * v * (-1) ** v, 1 + v % 3) for v in range(200)], "one": [(2**63 - 1, 1)]}
+    counted = spark.createDataFrame([(h, v, n) for h, rows in groups.items() for v, n in rows], "host string, cnt long, n long")
+    got = {r.host: (r.n, r.p50) for r in stats.medians_by(counted, ["host"], "cnt", "n").collect()}
+    each = {h: [float(v) for v, n in rows for _ in range(n)] for h, rows in groups.items()}
+    assert got == {h: (len(values), median(values)) for h, values in each.items()}
+
+
 def test_late_readings_equal_brute_force(spark, feeds):
     folder, _, triggers = feeds
     records = hosts.classify_metrics(spark.read.parquet(f"{folder}/metric_msgs.parquet")).collect()
