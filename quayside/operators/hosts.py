@@ -63,6 +63,8 @@ NUMBER_HOST = r'"hosts"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 LOOKBACK_SECONDS = 1200
 TICK_SECONDS = 10
+# Buckets of one look-back length in which readings and triggers meet.
+BUCKETS = 3
 
 
 def _carried(payload: bool) -> list[Column]:
@@ -235,16 +237,16 @@ def within_lookback(readings: DataFrame, pairs: DataFrame, lookback_seconds: int
 
     For a pair (T, host) the window holds that host's readings with tick t in
     ``(T - lookback, T]``. The range is turned into an equi-join by cutting
-    time into buckets of the look-back length: a reading sits in bucket
-    ``floor(t / L)`` and a trigger is copied to buckets ``floor(T / L)`` and
-    the one before, which together cover its window. The join key is then
-    (host, bucket), so no host's whole history meets one task, and adaptive
-    execution splits any bucket that is still skewed. The exact range is a
-    residual filter. A reading appears once per pair that covers it.
+    time into ``BUCKETS`` buckets for each look-back length: a reading sits in
+    the bucket of its tick and a trigger is copied to all buckets that its
+    window touches. The join key is then (host, bucket), so no host's whole
+    history meets one task, and adaptive execution splits any bucket that is
+    still skewed. The exact range is a residual filter, which few of the pairs
+    that meet fail. A reading appears once per pair that covers it.
     """
-    bucket = F.floor(tick_seconds("tick") / lookback_seconds)
+    bucket = F.floor(tick_seconds("tick") * BUCKETS / lookback_seconds)
     trig = pairs.select(
-        F.col("tick").alias("trigger_tick"), F.col("host").alias("_th"), F.explode(F.array(bucket, bucket - 1)).alias("_tb")
+        F.col("tick").alias("trigger_tick"), F.col("host").alias("_th"), F.explode(F.sequence(bucket - BUCKETS, bucket)).alias("_tb")
     )
     read = readings.withColumn("_bucket", bucket)
     cond = (

@@ -26,6 +26,16 @@ def test_profiles_equal_those_of_joined_rows(spark):
         assert [v for v in got[key] if isinstance(v, int)] == [v for v in row if isinstance(v, int)]
 
 
+@pytest.mark.parametrize("buckets", [1, 3, 7])
+def test_look_back_rows_do_not_depend_on_the_buckets_they_meet_in(spark, monkeypatch, buckets):
+    monkeypatch.setattr(hosts, "BUCKETS", buckets)
+    readings = spark.createDataFrame([(0, i, 1, *r) for i, r in enumerate(READINGS)], "kafka_partition int, kafka_offset long, pos int, tick timestamp, host string, cnt long")
+    asked = [(at(10 * i), h) for i in range(0, 500, 7) for h in (None, "a")]
+    rows = hosts.lookback_rows(readings, spark.createDataFrame(asked, "tick timestamp, host string")).collect()
+    want = [(t, i) for t, h in asked for i, (tick, host, _) in enumerate(READINGS) if host == h and 0 <= (t - tick).total_seconds() < 1200]
+    assert sorted((r.trigger_tick, r.kafka_offset) for r in rows) == sorted(want)
+
+
 def test_raised_triggers_take_many_hosts_in_one_call(spark):
     readings = spark.createDataFrame(READINGS, "tick timestamp, host string, cnt long")
     assert "FlatMapGroups" not in incidents.outlying_ticks(readings)._jdf.queryExecution().executedPlan().toString()
