@@ -40,13 +40,15 @@ def drop_copies(df: DataFrame, reasons: list[str], code: str = "reason_code") ->
     """Drop replayed copies of parsed records and decode the rejection reason.
 
     A replay repeats the whole row, so its parsed columns repeat too: grouping
-    on them removes exactly the copies, hash-based and combined map-side. The
-    reason travels as an aggregated integer rather than a grouping key, so a
-    later filter on validity stays above the aggregate and reads the computed
-    value instead of being pushed down and re-parsing every payload.
+    on them removes exactly the copies. They are shuffled first: few records
+    are copies, so combining them where they are read would hold nearly all
+    records of a file split in one task's memory. The reason travels as an
+    aggregated integer rather than a grouping key, so a later filter on
+    validity stays above the aggregate and reads the computed value instead of
+    being pushed down and re-parsing every payload.
     """
     keys = [c for c in df.columns if c != code]
-    out = df.groupBy(*keys).agg(F.max(code).alias(code))
+    out = df.repartition(*keys).groupBy(*keys).agg(F.max(code).alias(code))
     return out.select(*keys, reason_name(F.col(code), reasons).alias("reason"))
 
 

@@ -49,3 +49,9 @@ def test_copies_are_removed_without_shuffling_payloads(spark, small_dir):
     dealt = re.findall(r"Exchange hashpartitioning\(.*", plan)
     assert any("payload_hash" in line for line in dealt)
     assert not any("msg_value" in line for line in dealt)
+
+
+def test_tasks_that_read_records_do_not_hold_them(spark, small_dir):
+    """Copies are removed after the shuffle, so a reading task's memory does not grow with its file."""
+    plan = hosts.parse_metrics(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
