@@ -53,6 +53,36 @@ def test_code_lengths_match_a_token_count_and_favour_repeats(spark):
     assert got[31]["score"] > 0.6 * got[31]["base_score"] and got[30]["score"] < 0.9 * got[30]["base_score"]
 
 
+def test_scores_follow_the_blended_word_contexts_however_places_are_dealt(spark, monkeypatch):
+    """Known words against a plain count of everything that follows the one to three words before them."""
+    texts = [" ".join(random.Random(i).choices("a b c d e f".split(), (20, 5, 3, 2, 1, 1), k=60)) for i in range(40)]
+    tokens = [["", "", "", *t.split(), "\n"] for t in texts]
+    follows = {}
+    for words in tokens[:30]:
+        for at in range(3, len(words)):
+            for back in range(4):
+                after = follows.setdefault(tuple(words[at - back : at]), {})
+                after[words[at]] = after.get(words[at], 0) + 1
+    once = max(1, sum(n == 1 for n in follows[()].values()))
+
+    def probability(words, at, own):
+        p = follows[()][words[at]] / (sum(follows[()].values()) + once)
+        for back in range(1, 4):
+            after = dict(follows.get(tuple(words[at - back : at]), {}))
+            if own:
+                after[words[at]] -= 1
+            total, kinds = sum(after.values()), sum(n > 0 for n in after.values())
+            p = (after.get(words[at], 0) + kinds * p) / (total + kinds) if total else p
+        return p
+
+    expected = [sum(math.log10(probability(words, at, i < 30)) for at in range(3, len(words))) for i, words in enumerate(tokens)]
+    for part_places, frequent in ((ppm.PART_PLACES, ppm.FREQUENT), (300, ppm.FREQUENT), (300, 3), (300, 0)):
+        monkeypatch.setattr(ppm, "PART_PLACES", part_places)
+        monkeypatch.setattr(ppm, "FREQUENT", frequent)
+        got = ppm.score_texts(documents(spark, texts), "doc_id", "text", F.col("doc_id") >= 30).orderBy("doc_id").collect()
+        assert [r["score"] for r in got] == pytest.approx(expected, rel=1e-6)
+
+
 def test_every_repeated_passage_is_recognised(spark):
     learned = [made_up_words(i, 300) for i in range(30)]
     passages = [" ".join(words[100:150]) for words in learned]
